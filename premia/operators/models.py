@@ -13,11 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from premia.operators.scaling import scaler_sql
 
@@ -58,10 +60,9 @@ class Tree:
 def load_ensemble(nodes: DataFrame, run_id: str) -> list[Tree]:
     """The trees of one run, read once on the driver after a size check."""
     sel = nodes.where(F.col("run_id") == run_id).dropDuplicates(["tree_id", "node_id"])
-    n = sel.count()
-    if n > MAX_TREE_NODES:
-        raise ValueError(f"ensemble has {n} nodes; more than {MAX_TREE_NODES} cannot be compiled")
-    rows = sel.collect()
+    rows = sel.limit(MAX_TREE_NODES + 1).collect()
+    if len(rows) > MAX_TREE_NODES:
+        raise ValueError(f"ensemble has more than {MAX_TREE_NODES} nodes")
     by_tree: dict[int, list] = {}
     for r in rows:
         by_tree.setdefault(r["tree_id"], []).append(r)
@@ -83,30 +84,45 @@ def load_ensemble(nodes: DataFrame, run_id: str) -> list[Tree]:
     return trees
 
 
-def _node_expr(t: Tree, i: int) -> Column:
-    if t.feature[i] is None or t.left[i] < 0:
-        return F.lit(float(t.value[i]))
-    x = F.col(t.feature[i]).cast("double")
-    thr = F.lit(float(t.threshold[i]))
-    # no otherwise: a null feature on the path gives a null prediction
-    return F.when(x <= thr, _node_expr(t, int(t.left[i]))).when(x > thr, _node_expr(t, int(t.right[i])))
+def ensemble_prediction(trees: list[Tree]) -> Column:
+    """Sum over trees of weight * value of the leaf reached (left when feature <= threshold).
+
+    A vectorised pandas UDF: the model (size-checked when loaded) is
+    broadcast once, and each Arrow batch walks all its rows through every
+    tree level by level in NumPy.  A null feature on a row's path gives a
+    null prediction.
+    """
+    names = sorted(ensemble_features(trees))
+    spark = _active_session()
+    model = spark.sparkContext.broadcast(trees)
 
+    @pandas_udf("double")
+    def predict(x: pd.DataFrame) -> pd.Series:
+        X = x[names].to_numpy(dtype=float, na_value=np.nan)
+        return pd.Series(ensemble_predict_numpy(model.value, X, names, null_on_missing=True))
 
-def ensemble_prediction(trees: list[Tree]) -> Column:
-    """Sum over trees of weight * leaf value, as one nested CASE expression per tree."""
-    parts = [F.lit(t.weight) * _node_expr(t, 0) for t in trees]
-    return sum(parts[1:], parts[0])
+    return predict(F.struct(*[F.col(n).cast("double").alias(n) for n in names]))
+
+
+def _active_session():
+    from pyspark.sql import SparkSession
+    return SparkSession.getActiveSession()
 
 
 def ensemble_features(trees: list[Tree]) -> set[str]:
     return {f for t in trees for f in t.feature if f is not None}
 
 
-def ensemble_predict_numpy(trees: list[Tree], X: np.ndarray, names: list[str]) -> np.ndarray:
-    """Vectorised traversal of all rows of X (rows x features) through every tree."""
+def ensemble_predict_numpy(trees: list[Tree], X: np.ndarray, names: list[str],
+                           null_on_missing: bool = False) -> np.ndarray:
+    """Vectorised traversal of all rows of X (rows x features) through every tree.
+
+    With ``null_on_missing`` a NaN tested on a row's path makes its result NaN.
+    """
     col = {n: i for i, n in enumerate(names)}
     out = np.zeros(X.shape[0])
     rows = np.arange(X.shape[0])
+    bad = np.zeros(X.shape[0], dtype=bool)
     for t in trees:
         fidx = np.array([col[f] if f is not None else -1 for f in t.feature])
         idx = np.zeros(X.shape[0], dtype=np.int64)
@@ -116,10 +132,14 @@ def ensemble_predict_numpy(trees: list[Tree], X: np.ndarray, names: list[str]) -
             if not internal.any():
                 break
             xv = X[rows, np.where(f >= 0, f, 0)]
+            if null_on_missing:
+                bad |= internal & np.isnan(xv)
             go_left = xv <= t.threshold[idx]
             nxt = np.where(go_left, t.left[idx], t.right[idx])
             idx = np.where(internal, nxt, idx)
         out += t.weight * t.value[idx]
+    if null_on_missing:
+        out[bad] = np.nan
     return out
 
 
