@@ -294,3 +294,51 @@ def _batch_rule_errors(df: DataFrame):
     checks += [(c, out_of_domain(c, a)) for c, a in APPLICANTS.domains.items()]
     checks += [(c, out_of_range(df, c, lo, hi)) for c, (lo, hi) in APPLICANTS.ranges.items()]
     return errors_array(checks)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+def _linear_sql(version: str, rows: str) -> str:
+    """A saved linear run's prediction over encoded rows: intercept + sum weight * feature."""
+    terms = " + ".join(f"coalesce((SELECT weight FROM w WHERE term = '{f}'), 0) * {f}" for f in FEATURES)
+    return f"""w AS (SELECT term, weight FROM linear_weights JOIN model_runs USING (run_id) WHERE model_version = '{version}'),
+scored AS (SELECT *, (SELECT weight FROM w WHERE term = 'intercept') + {terms} AS prediction FROM ({rows}))"""
+
+
+def _score_linear_sql() -> str:
+    from premia.plans.drift import _encoded_batch_sql
+    rows = _encoded_batch_sql("true")
+    return f"""WITH {_linear_sql('3', rows)}
+SELECT record_id, prediction, (SELECT model_name FROM model_runs WHERE model_version = '3') AS model_name, '3' AS model_version
+FROM scored"""
+
+
+SCORE_LINEAR_SQL = _score_linear_sql()
+
+
+def _regression_metrics_sql() -> str:
+    from premia.plans.drift import _encoded_batch_sql
+    rows = _encoded_batch_sql("true", keep="region AS grp,")
+    return f"""WITH {_linear_sql('3', rows)},
+s AS (SELECT grp, charges, prediction FROM scored WHERE prediction IS NOT NULL AND charges IS NOT NULL),
+g AS (SELECT 'all' AS grp, charges, prediction FROM s UNION ALL SELECT grp, charges, prediction FROM s)
+SELECT grp, count(*) AS rows, sqrt(avg((charges - prediction) ^ 2)) AS rmse, avg(abs(charges - prediction)) AS mae,
+  CASE WHEN var_pop(charges) * count(*) > 0 THEN 1 - sum((charges - prediction) ^ 2) / (var_pop(charges) * count(*))
+       WHEN sum((charges - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM g GROUP BY grp"""
+
+
+REGRESSION_METRICS_SQL = _regression_metrics_sql()
+
+
+def _evaluate_model_sql() -> str:
+    from premia.plans.preparation import ENCODED_TRAINING_SQL
+    rows = f"""SELECT * FROM (SELECT *, row_number() OVER (ORDER BY md5('42:train_test:' || record_id::VARCHAR), record_id) AS rn,
+      count(*) OVER () AS n FROM ({ENCODED_TRAINING_SQL})) WHERE rn <= ceil(0.2 * n)"""
+    return f"""WITH {_linear_sql('3', rows)}
+SELECT (SELECT run_id FROM model_runs WHERE model_version = '3') AS run_id, count(*) AS rows,
+  sqrt(avg((charges - prediction) ^ 2)) AS rmse, avg(abs(charges - prediction)) AS mae,
+  1 - sum((charges - prediction) ^ 2) / (var_pop(charges) * count(*)) AS r2 FROM scored"""
+
+
+EVALUATE_MODEL_SQL = _evaluate_model_sql()

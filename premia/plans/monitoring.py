@@ -266,3 +266,95 @@ def batch_score_applicants(spark: SparkSession, data_dir: str, out_dir: str | No
 def encode_keep_batch(raw: DataFrame) -> DataFrame:
     from premia.plans.drift import _encode_keep
     return _encode_keep(raw, "batch")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+_EVENTS = "(SELECT DISTINCT ON (event_id) * FROM service_events)"
+_PRED = f"(SELECT * FROM {_EVENTS} WHERE kind = 'prediction')"
+_VALID_FEEDBACK = """(SELECT DISTINCT * FROM feedback_submissions WHERE prediction_id IS NOT NULL AND prediction_id <> ''
+  AND actual_charge >= 0 AND predicted_charge >= 0 AND input_features IS NOT NULL)"""
+
+
+def _utc_day(col: str) -> str:
+    return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+RISK_BAND_SQL = f"""SELECT event_id, predicted_charge,
+  CASE WHEN predicted_charge < 8000 THEN 'Low Risk' WHEN predicted_charge < 20000 THEN 'Medium Risk'
+       WHEN predicted_charge IS NOT NULL THEN 'High Risk' END AS band FROM {_PRED}"""
+
+REQUEST_COUNTERS_SQL = f"""SELECT count(*) FILTER (WHERE kind IN ('prediction', 'error')) AS requests,
+  count(*) FILTER (WHERE kind = 'error') AS failures, count(*) FILTER (WHERE kind = 'feedback') AS feedback,
+  count(*) FILTER (WHERE kind = 'model_reload') AS reloads FROM {_EVENTS}"""
+
+
+def _histogram_sql(x: str, bounds: list[str], where: str) -> str:
+    parts = [f"SELECT '{b}' AS le, count(*) FILTER (WHERE x <= {float(b)!r}) AS count, NULL::DOUBLE AS value FROM v"
+             for b in bounds]
+    parts += ["SELECT '+Inf', count(*), NULL FROM v", "SELECT 'sum', NULL, sum(x) FROM v",
+              "SELECT 'count', count(*), count(*)::DOUBLE FROM v"]
+    return f"WITH v AS (SELECT {x} AS x FROM {_PRED} WHERE {where})\n" + "\nUNION ALL\n".join(parts)
+
+
+LATENCY_HISTOGRAM_SQL = _histogram_sql("latency_ms / 1000.0", LATENCY_BOUNDS_S, "latency_ms IS NOT NULL")
+PREDICTION_HISTOGRAM_SQL = _histogram_sql("predicted_charge", PREDICTION_BOUNDS, "predicted_charge IS NOT NULL")
+
+LATENCY_BUDGET_SQL = f"""SELECT {_utc_day('ts')} AS day, model_version, count(*) AS rows, avg(latency_ms) AS mean_latency_ms,
+  avg(latency_ms) > 200 AS breach FROM {_PRED} WHERE latency_ms IS NOT NULL GROUP BY ALL"""
+
+FEEDBACK_ERROR_TREND_SQL = f"""SELECT CAST(date_trunc('week', timezone('UTC', submitted_at)) AS DATE) AS week, count(*) AS rows,
+  sqrt(avg((actual_charge - predicted_charge) ^ 2)) AS rmse, avg(abs(actual_charge - predicted_charge)) AS mae,
+  avg(actual_charge - predicted_charge) AS bias FROM {_VALID_FEEDBACK} GROUP BY ALL"""
+
+FEEDBACK_MATCH_RATE_SQL = f"""WITH p AS (SELECT DISTINCT request_id AS id FROM {_PRED}),
+f AS (SELECT DISTINCT prediction_id AS id FROM feedback_submissions WHERE prediction_id IS NOT NULL)
+SELECT (SELECT count(*) FROM p) AS predictions, (SELECT count(*) FROM p SEMI JOIN f USING (id)) AS with_feedback,
+  (SELECT count(*) FROM f) AS feedback_ids, (SELECT count(*) FROM f ANTI JOIN p USING (id)) AS orphan_ids,
+  (SELECT count(*) FROM p SEMI JOIN f USING (id)) / (SELECT count(*) FROM p) AS match_rate"""
+
+FAILURE_RATE_BY_VERSION_SQL = f"""SELECT model_version, client_id, count(*) AS requests,
+  count(*) FILTER (WHERE kind = 'error') AS failures, count(*) FILTER (WHERE kind = 'error') / count(*) AS failure_rate
+FROM {_EVENTS} WHERE kind IN ('prediction', 'error') GROUP BY ALL"""
+
+_LABELLED = f"""(SELECT f.*, e.model_version, e.predicted_charge AS served_charge FROM {_VALID_FEEDBACK} f
+  JOIN {_PRED} e ON f.prediction_id = e.request_id)"""
+
+LIVE_MODEL_COMPARISON_SQL = f"""SELECT model_version, count(*) AS rows, sqrt(avg((actual_charge - served_charge) ^ 2)) AS rmse,
+  avg(abs(actual_charge - served_charge)) AS mae,
+  row_number() OVER (ORDER BY sqrt(avg((actual_charge - served_charge) ^ 2)), model_version) AS rank
+FROM {_LABELLED} GROUP BY model_version"""
+
+RMSE_DEGRADATION_SQL = f"""WITH m AS (SELECT model_version, count(*) AS rows, sqrt(avg((actual_charge - served_charge) ^ 2)) AS rmse
+  FROM {_LABELLED} GROUP BY model_version)
+SELECT m.model_version, rows, rmse, r.test_rmse AS baseline_rmse,
+  CASE WHEN r.test_rmse <> 0 THEN (rmse - r.test_rmse) / r.test_rmse * 100 END AS degradation_pct,
+  coalesce(CASE WHEN r.test_rmse <> 0 THEN (rmse - r.test_rmse) / r.test_rmse * 100 END > 10, false) AS degraded
+FROM m LEFT JOIN model_runs r USING (model_version)"""
+
+DAILY_SERVICE_REPORT_SQL = f"""WITH e AS (SELECT {_utc_day('ts')} AS day,
+    count(*) FILTER (WHERE kind IN ('prediction', 'error')) AS requests, count(*) FILTER (WHERE kind = 'error') AS failures,
+    avg(latency_ms) FILTER (WHERE kind = 'prediction') AS mean_latency_ms,
+    count(*) FILTER (WHERE kind = 'prediction' AND predicted_charge >= 20000)
+      / nullif(count(*) FILTER (WHERE kind = 'prediction' AND predicted_charge IS NOT NULL), 0) AS high_risk_share
+  FROM {_EVENTS} GROUP BY ALL),
+f AS (SELECT {_utc_day('submitted_at')} AS day, count(*) AS feedback_rows,
+    avg(abs(actual_charge - predicted_charge)) AS feedback_mae FROM {_VALID_FEEDBACK} GROUP BY ALL)
+SELECT coalesce(e.day, f.day) AS day, coalesce(requests, 0) AS requests, coalesce(failures, 0) AS failures,
+  mean_latency_ms, high_risk_share, coalesce(feedback_rows, 0) AS feedback_rows, feedback_mae
+FROM e FULL OUTER JOIN f ON e.day = f.day"""
+
+CLIENT_TRAFFIC_BY_DAY_SQL = """WITH q AS (SELECT DISTINCT ON (request_id) * FROM quote_requests),
+g AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, client_id, count(*) AS requests FROM q GROUP BY ALL)
+SELECT day, client_id, requests, requests / sum(requests) OVER (PARTITION BY day) AS share FROM g"""
+
+SERVICE_MONITORING_STREAM_SQL = f"""SELECT date_trunc('hour', timezone('UTC', ts)) AS hour,
+  count(*) FILTER (WHERE kind IN ('prediction', 'error')) AS requests, count(*) FILTER (WHERE kind = 'error') AS failures,
+  count(*) FILTER (WHERE kind = 'feedback') AS feedback, avg(latency_ms) FILTER (WHERE kind = 'prediction') AS mean_latency_ms,
+  avg(latency_ms) FILTER (WHERE kind = 'prediction') > 200 AS latency_breach
+FROM {_EVENTS} GROUP BY ALL"""
+
+REQUEST_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM quote_requests"
+
+FEEDBACK_LOG_STREAM_SQL = f"""SELECT submitted_at, prediction_id, actual_charge, predicted_charge,
+  abs(actual_charge - predicted_charge) AS error, input_features FROM {_VALID_FEEDBACK}"""
