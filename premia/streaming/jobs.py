@@ -220,3 +220,40 @@ def _feature_cols():
             cols.append(F.col(c).cast("double").alias(c))
     return cols
 
+
+
+PROMOTED_VERSION = "6"
+
+
+def streaming_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score a running request stream and switch models at a micro-batch boundary without stopping.
+
+    The request log is replayed into a landing folder in two deliveries
+    (before and after the middle of its time span).  One continuously
+    running query scores the first delivery with the served model; then a
+    newer run is promoted in the registry and the second delivery arrives.
+    The next micro-batch reads the registry and scores with the new model.
+    """
+    start(spark)
+    out_dir = out_dir or new_run_dir(spark, "model_refresh")
+    registry = os.path.join(out_dir, "registry")
+    landing = os.path.join(out_dir, "landing")
+    publish_linear_model(spark, data_dir, SERVED_VERSION, registry)
+    log = tables.read_table(spark, data_dir, "quote_requests")
+    mid = log.agg(F.max("received_at").alias("hi"), F.min("received_at").alias("lo")).select(
+        F.timestamp_seconds((F.unix_seconds("hi") + F.unix_seconds("lo")) / 2).alias("mid")).first()["mid"]
+    first, second = log.where(F.col("received_at") < F.lit(mid)), log.where(F.col("received_at") >= F.lit(mid))
+    first.write.mode("errorifexists").parquet(landing)
+    stream = distinct_log(folder_stream(spark, landing, "quote_requests", files_per_trigger=1000),
+                          "quote_requests", ["request_id"])
+    q = (stream.writeStream.foreachBatch(_score_batch_writer(out_dir, registry))
+         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+         .trigger(processingTime="1 second").start())
+    try:
+        q.processAllAvailable()
+        publish_linear_model(spark, data_dir, PROMOTED_VERSION, registry)
+        second.write.mode("append").parquet(landing)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(os.path.join(out_dir, "outcomes"))
