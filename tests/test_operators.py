@@ -229,3 +229,20 @@ def test_mapping_as_json(spark, text, expected):
     from premia.functions.payloads import mapping_as_json
     got = spark.createDataFrame([(text,)], "t string").select(mapping_as_json(F.col("t"))).first()[0]
     assert got == expected
+
+
+def test_tree_by_tree_background_shap_equals_whole_ensemble(spark):
+    feats = APPLICANTS.features
+    t1 = _tiny_tree()
+    t2 = models.Tree(weight=0.5, feature=["age", None, None], threshold=np.array([40.0, np.nan, np.nan]),
+                     left=np.array([1, -1, -1]), right=np.array([2, -1, -1]), value=np.array([3.0, 1.0, 5.0]),
+                     cover=np.array([2.0, 1.0, 1.0]))
+    rng = np.random.default_rng(3)
+    B = rng.uniform(0, 60, size=(7, len(feats)))
+    rows = [(i, *map(float, rng.uniform(0, 60, size=len(feats)))) for i in range(5)]
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{f} double" for f in feats))
+    whole = explain.background_shap(df, "id", explain.ensemble_predictor([t1, t2], feats), B, feats).toPandas()
+    split = explain.background_shap_trees(df, "id", [t1, t2], B, feats).toPandas()
+    a = whole.sort_values(["id", "feature"]).reset_index(drop=True)
+    b = split.sort_values(["id", "feature"]).reset_index(drop=True)
+    assert np.allclose(a["shap"], b["shap"], atol=1e-9) and np.allclose(a["base_value"], b["base_value"])
