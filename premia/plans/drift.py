@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from premia.operators import drift as drift_ops
 from premia.operators import models, profile
-from premia.plans.common import FEATURES, clean_batch, encode_raw, run_of, start, training_batch
+from premia.plans.common import FEATURES, encode_raw, run_of, start, training_batch
 from premia.session import new_run_dir
 from premia.sources import reports, tables
 from premia.spec import APPLICANTS

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.operators import explain, models, profile, scaling, splits
-from premia.operators.models import LINEAR_KINDS
 from premia.plans.common import (FEATURES, clean_batch, encode_raw, ingest, linear_prediction_strict, predictor,
                                  run_of, all_runs, start, training_batch)
 from premia.plans.preparation import SEED, split_and_scale, with_split

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.operators import cleaning, encoding, profile, scaling, splits, validation
-from premia.plans.common import FEATURES, clean_batch, encode_raw, ingest, start, training_batch
+from premia.plans.common import FEATURES, encode_raw, ingest, start, training_batch
 from premia.session import new_run_dir
 from premia.sources import tables
 from premia.spec import APPLICANTS, CAPPED, IQR_K
@@ -274,5 +274,3 @@ def append_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     both.write.mode("errorifexists").parquet(os.path.join(out_dir, "training"))
     return spark.read.parquet(os.path.join(out_dir, "training"))
 
-
-__all__ = ["clean_batch", "profile"]
