@@ -88,12 +88,13 @@ def words_of(raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Wo
     return Words(start, end, hashes, np.searchsorted(start, offsets))
 
 
-def pieces(batch: pa.RecordBatch, text: str, max_bytes: int = 8 << 20):
+def pieces(batch: pa.RecordBatch, text: str, max_bytes: int = 8 << 20, max_rows: int = 1 << 15):
     """Cut a batch into slices of at most max_bytes of text, or one row, so that arrays stay small."""
     column = batch.column(batch.schema.get_field_index(text))
     _, offsets = text_bytes(column)
     at = 0
     while at < len(batch):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1)
+        to = min(to, at + max_rows)
         yield batch.slice(at, to - at)
         at = to

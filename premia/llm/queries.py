@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.llm import decontamination, language, markov, tokenizer
+from premia.llm import decontamination, language, markov, neardup, tokenizer
 from premia.sources.tables import read_table
 
 
@@ -41,3 +41,10 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = markov.score_texts(docs, language.fold("doc_id", 7) != 2)
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by sets of three words; its first one is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = neardup.near_duplicates(docs, words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
