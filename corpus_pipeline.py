@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from premia.llm import decontamination, language, tokenizer
+from premia.llm import decontamination, language, neardup, repeats, tokenizer
 from premia.session import new_run_dir
 from premia.sources.tables import read_table
 
@@ -16,6 +17,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return marked.where(marked.lang_pred != language.UNKNOWN).select(*[marked[f"in_{c}"].alias(c) for c in docs.columns])
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group of near copies; texts without words are in no group."""
+    groups = neardup.near_duplicates(docs.select("doc_id", "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    return docs.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that occur more than once, and drop documents of which nothing but blanks is left."""
+    names = docs.columns
+    left = repeats.remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, _text("kept")).otherwise(F.col("kept").cast("string")))
+    some = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return some.select(*names)
+
+
+def _text(column: str) -> Column:
+    """Bytes as text, without the parts of characters that a cut has left at either side of it."""
+    return F.regexp_replace(F.make_valid_utf8(F.col(column).cast("string")), "\ufffd+", "")
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
     return decontamination.remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
@@ -28,6 +49,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", known_language),
+    ("near_copies", one_of_each_group),
+    ("repeats", without_repeats),
     ("benchmark", without_benchmark),
     ("tokens", token_ids),
 ]

@@ -7,6 +7,8 @@ are escaped, which always restores them: ``<``, any backslashes and ``|`` get on
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,20 @@ def _render(turns: Column) -> Column:
     return F.array_join(F.transform(turns, lambda t: F.concat(F.lit(START), t["role"], F.lit(MIDDLE), t["text"], F.lit(STOP))), "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for the row, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse(formatted: Column) -> Column:
     """The turns, array<struct<role, text>>, that a rendered conversation stands for."""
-    fields = F.split(formatted, CONTROL)
-    turn = lambda i: F.struct(unescape(F.get(fields, i * 3 + 1)).alias("role"),
-                              unescape(F.get(fields, i * 3 + 2)).alias("text"))
-    count = F.floor((F.size(fields) - 1) / 3).cast("int")
-    return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), turn)).otherwise(F.array())
+
+    def turns(fields: Column) -> Column:
+        turn = lambda i: F.struct(unescape(F.get(fields, i * 3 + 1)).alias("role"), unescape(F.get(fields, i * 3 + 2)).alias("text"))
+        count = F.floor((F.size(fields) - 1) / 3).cast("int")
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), turn)).otherwise(F.array())
+
+    return _once(F.split(formatted, CONTROL), turns)
 
 
 def _loss_spans(turns: Column, learn: str) -> Column:

@@ -1,11 +1,11 @@
 """Near-duplicate documents: MinHash bands propose pairs, odd sketches sift them, full shingle sets decide.
 
 An odd sketch folds the MinHash samples of a document into a bitmap of parities.  The bits in which two sketches
-differ tell how many samples differ, most precisely for similar documents, at 64 bytes a document.
+differ tell how many samples differ, most precisely for similar documents, at 128 bytes a document.
 
-Documents with equal shingle sets are one class from the start.  In each band bucket every class is compared
-with one centre, the class that meets most others; so a large group of copies costs one comparison a member.
-Classes which that leaves apart are then compared with all others of their buckets.
+Documents with equal shingle sets are one class from the start.  Every class is first compared with one other:
+of the classes in its band buckets, the one that meets most others.  So a large group of copies costs one
+comparison a member.  Classes which that leaves apart are then compared wherever they share a bucket.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ WORDS = 5
 PERCENT = 80
 BAND = 5
 #: Bits of an odd sketch.
-BITS = 512
+BITS = 1024
+#: MinHash samples in a sketch; the first of them also make the bands.
+SAMPLES = 360
 #: Chance to miss a pair that is just similar enough.
 MISS = 1e-6
 
@@ -37,10 +39,12 @@ def bands_for(percent: int) -> int:
 
 
 def sketch_limit(percent: int) -> int:
-    """Most bits in which the sketches of similar documents differ, but for a chance below MISS."""
-    samples, s = bands_for(percent) * BAND, percent / 100
-    differ = 2 * (samples * (1 - s) + 5 * math.sqrt(samples * s * (1 - s)))
-    return math.ceil(BITS / 2 * (1 - math.exp(-2 * differ / BITS))) + 8
+    """Most bits in which the sketches of similar documents differ, but for a chance of about MISS."""
+    s = percent / 100
+    differ = 2 * SAMPLES * (1 - s)
+    spread = math.exp(-2 * differ / BITS)
+    variance = BITS / 4 * (1 - spread**2) + 4 * SAMPLES * s * (1 - s) * spread**2
+    return math.ceil(BITS / 2 * (1 - spread) + 4.8 * math.sqrt(variance))
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +73,8 @@ def _lists(values: np.ndarray, width: int, rows: int) -> pa.Array:
 
 def _signer(words: int, bands: int):
     rng = np.random.default_rng(11)
-    factors = rng.integers(0, 1 << 32, bands * BAND, np.uint32) | np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, bands * BAND, np.uint32)
+    factors = rng.integers(0, 1 << 32, max(SAMPLES, bands * BAND), np.uint32) | np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, max(SAMPLES, bands * BAND), np.uint32)
 
     def compute(column: pa.Array) -> list:
         sets, first = shingle_sets(column, words)
@@ -89,8 +93,8 @@ def _signer(words: int, bands: int):
             tagged = mix(low.astype(np.uint64) + (np.arange(len(factors), dtype=np.uint64) << np.uint64(32))[:, None])
             keys = np.zeros((bands, len(size)), np.uint64)
             for i in range(BAND):
-                keys = mix(keys * np.uint64(31) + tagged[i::BAND][:bands])
-        cells = (tagged % np.uint64(BITS)).astype(np.int64) + np.arange(len(size)) * BITS
+                keys = mix(keys * np.uint64(31) + tagged[i: bands * BAND: BAND])
+        cells = (tagged[:SAMPLES] % np.uint64(BITS)).astype(np.int64) + np.arange(len(size)) * BITS
         odd = (np.bincount(cells.ravel(), minlength=len(size) * BITS) & 1).astype(np.uint8)
         sketch = np.packbits(odd).view(np.int64)
         return [pa.array(size), _lists(np.ascontiguousarray(sums.T), 2, len(size)),
@@ -141,22 +145,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
         enough = 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
         return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
+    near = _apart("sketch_a", "sketch_b") <= sketch_limit(percent)
     met = members.select("bucket", "id").join(live, "id")
-    centres = met.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch"), F.struct("meetings", -F.col("id"))).alias("c"))
-    near = _apart("sketch", "c.sketch") <= sketch_limit(percent)
-    stars = met.join(centres, "bucket").where(near & (F.col("id") != F.col("c.id"))).select(F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
+    centres = met.groupBy("bucket").agg(F.max(F.struct("meetings", -F.col("id"))).alias("centre"))
+    best = met.select("bucket", "id").join(centres, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
+    stars = best.select(F.col("id").alias("b"), (-F.col("centre")[centres.schema["centre"].dataType.names[1]]).alias("a")).where("a <> b")
     first_links = stored(linked(stars), "links")
     groups = stored(components(first_links), "components")
 
-    placed = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    centre_groups = centres.select("bucket", F.col("c.id").alias("id")).join(groups, "id", "left").select("bucket", F.coalesce("component", "id").alias("main"))
-    placed = placed.join(centre_groups, "bucket")
-    # the centre has been compared with all; what it doesn't hold meets every other member
-    rest = placed.where("component <> main").select("bucket", F.col("id").alias("a"), F.col("component").alias("group_a"), F.col("sketch").alias("sketch_a"))
-    others = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("group_b"), F.col("sketch").alias("sketch_b"))
-    near = _apart("sketch_a", "sketch_b") <= sketch_limit(percent)
-    crossed = rest.join(others, "bucket").where((F.col("group_a") != F.col("group_b")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(linked(crossed), "links")
+    placed = members.select("bucket", "id").join(live.join(groups, "id", "left").select("id", "sketch", F.coalesce("component", "id").alias("group")), "id")
+    # the largest group of a bucket need not be compared with itself
+    main = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    placed = placed.join(main, "bucket")
+    rest, others = (placed.select("bucket", "main", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "sketch")]) for x in "ab")
+    once = (F.col("group_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
+    crossed = rest.where("group_a <> main").join(others.drop("main"), "bucket").where((F.col("group_a") != F.col("group_b")) & once & near)
+    more = stored(linked(crossed.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()), "links")
     final = stored(components(first_links.union(more)), "components") if more.limit(1).count() else groups
 
     class_of = classes.select("same", "id").join(final, "id", "left").select("same", F.coalesce("component", "id").alias("component"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.llm import decontamination, language, markov, neardup, tokenizer
+from premia.llm import decontamination, language, markov, neardup, neighbours, repeats, tokenizer, warc
+from premia.session import new_run_dir
 from premia.sources.tables import read_table
 
 
@@ -48,3 +49,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = neardup.near_duplicates(docs, words=3, percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 400 bytes, and a digest of what is left without them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: payload digests, and which records refer to others."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    found = warc.read_archives(spark, folder, payloads=False)
+    return found.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)

@@ -69,7 +69,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", carry:
     """
     carry = [c for c in (docs.columns if carry is None else carry) if c not in (text, "ids")]
     spark = docs.sparkSession
-    buckets = min(1 << 12, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(1 << 12, 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     vocabulary = spark.sparkContext.broadcast(ranks)
     packed = pack(docs, text, carry, pretokens, buckets, _spelling)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from premia.llm.bytewords import Words, mix, pieces
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 PACKED = "block long, rows binary, packs array<struct<bucket: int, words: binary>>"
 
 
