@@ -20,8 +20,9 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
 }
-#: A line without any of these shares too little with every template.
-NAMING = r"(?i)\b(licen[sc]ed?|apache|bsd|mit|gnu|gpl|mpl|mozilla|creative commons|cc[ -]by)\b"
+#: A line without any of these shares too little with every template.  Short names count in capitals only, since
+#: some of them are common words.
+NAMING = r"\b(MIT|BSD|GNU|GPL|MPL|CC[ -]BY|(?i:licen[sc]ed?|apache|mozilla|creative commons))\b"
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 SIMILAR = 0.6
