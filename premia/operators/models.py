@@ -128,7 +128,8 @@ def ensemble_predict_numpy(trees: list[Tree], X: np.ndarray, names: list[str],
         idx = np.zeros(X.shape[0], dtype=np.int64)
         while True:
             f = fidx[idx]
-            internal = (f >= 0) & (t.left[idx] >= 0)
+            # a node without a threshold or a child is where the path ends
+            internal = (f >= 0) & (t.left[idx] >= 0) & (t.right[idx] >= 0) & ~np.isnan(t.threshold[idx])
             if not internal.any():
                 break
             xv = X[rows, np.where(f >= 0, f, 0)]
@@ -148,17 +149,17 @@ def ensemble_predict_numpy(trees: list[Tree], X: np.ndarray, names: list[str],
 def regression_metrics(df: DataFrame, actual: str, predicted: str, by: list[str] = ()) -> DataFrame:
     """(by..., rows, rmse, mae, r2) in one aggregate pass.
 
-    r2 = 1 - SSE/SST with SST around the group mean; a constant actual
+    ``rows`` counts all rows; the errors are over those with both values.  r2 = 1 - SSE/SST with SST around the group mean; a constant actual
     gives 1 for a perfect fit and 0 otherwise.
     """
     e = F.col(actual) - F.col(predicted)
-    aggs = [F.count(F.lit(1)).alias("rows"), F.sum(e * e).alias("__sse"), F.avg(F.abs(e)).alias("mae"),
-            (F.var_pop(actual) * F.count(F.lit(1))).alias("__sst")]
+    aggs = [F.count(F.lit(1)).alias("rows"), F.avg(e * e).alias("__sse"), F.avg(F.abs(e)).alias("mae"),
+            F.var_pop(F.when(e.isNotNull(), F.col(actual))).alias("__sst")]
     g = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     r2 = (F.when(F.col("__sst") > 0, 1 - F.col("__sse") / F.col("__sst"))
            .when(F.col("__sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
     return g.select(*by, F.col("rows").cast("bigint").alias("rows"),
-                    F.sqrt(F.col("__sse") / F.col("rows")).alias("rmse"), "mae", r2.alias("r2"))
+                    F.sqrt("__sse").alias("rmse"), "mae", r2.alias("r2"))
 
 
 # ---------------------------------------------------------------- fitting

@@ -2,106 +2,68 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, which does not survive a column of billions of distinct values.
-Here each wanted order statistic is bracketed with ``percentile_approx``
-(whose rank error is at most n/accuracy), the rows below the bracket are
-counted, and only once a bracket holds at most ``collect_limit`` values are
-those values gathered, sorted, and indexed.  Small inputs finish in the
-first round; large ones narrow the bracket until it is small.  Only a
-handful of scalars per statistic ever reach the driver.
+Here the range that holds a wanted rank is cut into slices; rows are counted
+per slice together with the smallest and largest value in it, and the slice
+with the rank becomes the next range, until its smallest and largest value
+are the same.  Every step is a grouped count of fixed size, whatever the
+number of rows, ties or the shape of the distribution.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premia.functions.columns import missing
 
-ACCURACY = 100_000
-COLLECT_LIMIT = 1_000_000
+SLICES = 4096
 
 
-def _order_statistics(df: DataFrame, wanted: dict[str, set[int]], counts: dict[str, int],
-                      accuracy: int = ACCURACY, collect_limit: int = COLLECT_LIMIT) -> dict[tuple[str, int], float]:
-    """Values of 0-based ranks per column, over non-missing values."""
-    # state per (column, rank): [lo, hi, below, inside] with lo/hi None = unbounded
-    state = {(c, r): [None, None, 0, counts[c]] for c, ranks in wanted.items() for r in ranks}
-    done: dict[tuple[str, int], float] = {}
+def _slice(x: Column, lo: float, hi: float) -> Column:
+    """Slice of a value between lo < hi; these two are never in the same one, so each step narrows the range."""
+    share = (x / SLICES - F.lit(lo) / SLICES) / (F.lit(hi) / SLICES - F.lit(lo) / SLICES)
+    inner = F.least(F.floor(F.nanvl(share, F.lit(0.5)) * SLICES), F.lit(SLICES - 1)).cast("int")
+    return F.when(x == F.lit(lo), 0).when(x == F.lit(hi), SLICES).otherwise(inner)
 
-    def inside(c, lo, hi):
-        x = F.col(c)
-        cond = ~missing(df, c)
-        if lo is not None:
-            cond = cond & (x >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (x <= F.lit(hi))
-        return cond
 
-    for _ in range(12):
-        todo = {k: v for k, v in state.items() if k not in done}
-        if not todo:
-            break
-        # finish targets whose bracket is small: gather it once per distinct bracket
-        small = {}
-        for (c, r), (lo, hi, below, m) in todo.items():
-            if m <= collect_limit:
-                small.setdefault((c, lo, hi), []).append((r, below))
-        if small:
-            aggs = []
-            keys = []
-            for i, ((c, lo, hi), lst) in enumerate(small.items()):
-                vals = F.sort_array(F.collect_list(F.when(inside(c, lo, hi), F.col(c).cast("double"))))
-                for j, (r, below) in enumerate(lst):
-                    aggs.append(F.element_at(vals, F.lit(r - below + 1)).alias(f"v{i}_{j}"))
-                    keys.append(((c, r), f"v{i}_{j}"))
-            row = df.agg(*aggs).first()
-            for k, alias in keys:
-                done[k] = row[alias]
-            continue
-        # otherwise narrow every open bracket with an approximate quantile pass
-        aggs = []
-        names = []
-        slack = 2.0 / accuracy
-        for i, ((c, r), (lo, hi, below, m)) in enumerate(todo.items()):
-            p = (r - below) / max(m - 1, 1)
-            probs = [max(0.0, p - slack), min(1.0, p + slack)]
-            aggs.append(F.percentile_approx(F.when(inside(c, lo, hi), F.col(c).cast("double")),
-                                            probs, accuracy).alias(f"a{i}"))
-            names.append(((c, r), f"a{i}"))
-        row = df.agg(*aggs).first()
-        brackets = {k: row[a] for k, a in names}
-        aggs = []
-        for i, (k, (a, b)) in enumerate(brackets.items()):
-            c = k[0]
-            lo, hi = state[k][0], state[k][1]
-            base = inside(c, lo, hi)
-            x = F.col(c)
-            aggs.append(F.count_if(base & (x < F.lit(a))).alias(f"b{i}"))
-            aggs.append(F.count_if(base & (x >= F.lit(a)) & (x <= F.lit(b))).alias(f"m{i}"))
-        row = df.agg(*aggs).first()
-        for i, (k, (a, b)) in enumerate(brackets.items()):
-            lo, hi, below, m = state[k]
-            nb, nm = below + row[f"b{i}"], row[f"m{i}"]
-            r = k[1]
-            if nb <= r < nb + nm:
-                if a == b:
-                    done[k] = float(a)
-                else:
-                    state[k] = [a, b, nb, nm]
-            else:
-                raise RuntimeError("approximate bracket missed its rank; raise the accuracy")
-    if len(done) != len(state):
-        raise RuntimeError("exact quantile search did not converge")
-    return done
+def _order_statistics(df: DataFrame, wanted: dict[str, set[int]],
+                      bounds: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+    """Values of 0-based ranks per column, over non-missing values between the column's bounds."""
+    # range that holds each (column, rank), and the rows below it
+    state = {(c, r): (*bounds[c], 0) for c, ranks in wanted.items() for r in ranks}
+    while any(lo != hi for lo, hi, _ in state.values()):
+        ranges = sorted({(c, lo, hi) for (c, _), (lo, hi, _) in state.items() if lo != hi})
+        cells = []
+        for i, (c, lo, hi) in enumerate(ranges):
+            x = F.col(c).cast("double")
+            cells.append(F.when(~missing(df, c) & x.between(lo, hi),
+                                F.struct(F.lit(i).alias("range"), _slice(x, lo, hi).alias("slice"), x.alias("x"))))
+        counts = (df.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).groupBy("c.range", "c.slice")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("c.x").alias("lo"), F.max("c.x").alias("hi")).collect())
+        slices = {key: [] for key in ranges}
+        for row in sorted(counts, key=lambda r: r["slice"]):
+            slices[ranges[row["range"]]].append(row)
+        for (c, r), (lo, hi, below) in list(state.items()):
+            for row in slices.get((c, lo, hi), []):
+                if r < below + row["n"]:
+                    state[(c, r)] = (row["lo"], row["hi"], below)
+                    break
+                below += row["n"]
+    return {key: lo for key, (lo, _, _) in state.items()}
 
 
 def exact_quantiles(df: DataFrame, probs: dict[str, list[float]]) -> dict[str, dict[str, object]]:
     """Per column: ``n`` (non-missing count) and ``q`` (prob -> value, None if empty)."""
     cols = list(probs)
-    counts_row = df.agg(*[F.count_if(~missing(df, c)).alias(c) for c in cols]).first()
-    counts = {c: counts_row[c] for c in cols}
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.when(~missing(df, c), F.col(c).cast("double"))
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
+    bounds = {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
     wanted: dict[str, set[int]] = {}
     for c in cols:
         n = counts[c]
@@ -110,7 +72,7 @@ def exact_quantiles(df: DataFrame, probs: dict[str, list[float]]) -> dict[str, d
         for p in probs[c]:
             pos = p * (n - 1)
             wanted.setdefault(c, set()).update({math.floor(pos), math.ceil(pos)})
-    values = _order_statistics(df, wanted, counts) if wanted else {}
+    values = _order_statistics(df, wanted, bounds) if wanted else {}
     out = {}
     for c in cols:
         n = counts[c]

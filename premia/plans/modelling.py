@@ -205,7 +205,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, version: str = "3") -> Da
     scored = test.withColumn("prediction", models.linear_prediction(w))
     m = models.regression_metrics(scored, "charges", "prediction").select(
         F.lit(run["run_id"]).alias("run_id"), "rows", "rmse", "mae", "r2")
-    lat = (tables.events(spark, data_dir).where((F.col("kind") == "prediction") & (F.col("model_version") == version))
+    lat = (tables.events(spark, data_dir, (F.col("kind") == "prediction") & (F.col("model_version") == version))
            .agg(F.avg("latency_ms").alias("mean_latency_ms")))
     record = m.join(lat.withColumn("run_id", F.lit(run["run_id"])), "run_id", "left").withColumn(
         "latency_warning", F.coalesce(F.col("mean_latency_ms") > LATENCY_BUDGET_MS, F.lit(False)))

@@ -29,7 +29,7 @@ def risk_band_expr(pred) -> F.Column:
 
 
 def _predictions(spark, data_dir):
-    return tables.events(spark, data_dir).where(F.col("kind") == "prediction")
+    return tables.events(spark, data_dir, F.col("kind") == "prediction")
 
 
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def feedback_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and failure rate per served model version and client."""
     start(spark)
-    ev = tables.events(spark, data_dir).where(F.col("kind").isin("prediction", "error"))
+    ev = tables.events(spark, data_dir, F.col("kind").isin("prediction", "error"))
     g = ev.groupBy("model_version", "client_id").agg(F.count(F.lit(1)).alias("requests"),
                                                      F.count_if(F.col("kind") == "error").alias("failures"))
     return g.withColumn("failure_rate", F.col("failures") / F.col("requests"))
@@ -193,7 +193,7 @@ def rmse_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labelled_predictions(spark, data_dir)
     m = models.regression_metrics(lab, "actual_charge", "served_charge", by=["model_version"])
     runs = tables.read_table(spark, data_dir, "model_runs").select("model_version", F.col("test_rmse").alias("baseline_rmse"))
-    j = m.join(F.broadcast(runs), "model_version", "left")  # model_runs: one row per trained version
+    j = m.join(runs, "model_version", "left")
     pct = F.when(F.col("baseline_rmse") != 0,
                  (F.col("rmse") - F.col("baseline_rmse")) / F.col("baseline_rmse") * 100)
     return j.select("model_version", "rows", "rmse", "baseline_rmse", pct.alias("degradation_pct"),
@@ -221,7 +221,7 @@ def daily_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(k.isin("prediction", "error")).alias("requests"), F.count_if(k == "error").alias("failures"),
         F.avg(F.when(k == "prediction", F.col("latency_ms"))).alias("mean_latency_ms"),
         F.try_divide(F.count_if((k == "prediction") & (F.col("predicted_charge") >= RISK_CUTS[1])).cast("double"),
-                     F.count_if((k == "prediction") & F.col("predicted_charge").isNotNull())).alias("high_risk_share"))
+                     F.count_if(k == "prediction")).alias("high_risk_share"))
     fb = valid_feedback(spark, data_dir).groupBy(F.to_date("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("feedback_rows"),
         F.avg(F.abs(F.col("actual_charge") - F.col("predicted_charge"))).alias("feedback_mae"))
@@ -336,7 +336,7 @@ DAILY_SERVICE_REPORT_SQL = f"""WITH e AS (SELECT {_utc_day('ts')} AS day,
     count(*) FILTER (WHERE kind IN ('prediction', 'error')) AS requests, count(*) FILTER (WHERE kind = 'error') AS failures,
     avg(latency_ms) FILTER (WHERE kind = 'prediction') AS mean_latency_ms,
     count(*) FILTER (WHERE kind = 'prediction' AND predicted_charge >= 20000)
-      / nullif(count(*) FILTER (WHERE kind = 'prediction' AND predicted_charge IS NOT NULL), 0) AS high_risk_share
+      / nullif(count(*) FILTER (WHERE kind = 'prediction'), 0) AS high_risk_share
   FROM {_EVENTS} GROUP BY ALL),
 f AS (SELECT {_utc_day('submitted_at')} AS day, count(*) AS feedback_rows,
     avg(abs(actual_charge - predicted_charge)) AS feedback_mae FROM {_VALID_FEEDBACK} GROUP BY ALL)

@@ -213,9 +213,14 @@ def raw_holdout_split_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     for p in sides.values():
         if _exists(spark, p):
             raise FileExistsError(f"split output {p} already exists")
+    path = tables.table_path(data_dir, "applicant_records")
+    # a declared schema would read an absent column as nulls
+    absent = set(APPLICANTS.column_names) - set(spark.read.parquet(path).columns)
+    if absent:
+        raise ValueError(f"source lacks required columns: {sorted(absent)}")
     schema = ", ".join(["record_id bigint", "batch string", "received_at timestamp"] +
                        [f"{c} {t}" for c, t in APPLICANTS.columns])
-    raw = spark.read.schema(schema).parquet(tables.table_path(data_dir, "applicant_records"))
+    raw = spark.read.schema(schema).parquet(path)
     raw = tables.distinct_by_key(raw.where(F.col("batch") == "initial"), ["record_id"])
     report = validation.validate_source(raw)
     if report.where(F.col("severity") == "fail").limit(1).count():
@@ -255,7 +260,7 @@ def ingest_training_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     cleaning.fences_table(ing.accepted, ing.fences).write.mode("errorifexists").json(os.path.join(out_dir, "fences"))
     ing.encoded.write.mode("errorifexists").parquet(os.path.join(out_dir, "encoded"))
     enc = spark.read.parquet(os.path.join(out_dir, "encoded"))
-    profile.baseline_profile(enc, FEATURES).write.mode("errorifexists").json(os.path.join(out_dir, "profile"))
+    profile.baseline_profile(enc, [*FEATURES, APPLICANTS.label]).write.mode("errorifexists").json(os.path.join(out_dir, "profile"))
     return enc
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Unique keys of the log tables: rows sharing the key are identical copies.
@@ -32,8 +32,11 @@ def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def applicants(spark: SparkSession, base_dir: str, batch: str | None = None,
-               distinct: bool = True) -> DataFrame:
+               distinct: bool = True, where: Column | None = None) -> DataFrame:
+    """Applicant rows, filtered before copies are dropped, so that the filter reaches the scan."""
     df = read_table(spark, base_dir, "applicant_records")
+    if where is not None:
+        df = df.filter(where)
     if batch is not None:
         df = df.filter(F.col("batch") == batch)
     return distinct_by_key(df, ["record_id"]) if distinct else df
@@ -44,8 +47,11 @@ def requests(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataF
     return distinct_by_key(df, ["request_id"]) if distinct else df
 
 
-def events(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
+def events(spark: SparkSession, base_dir: str, where: Column | None = None, distinct: bool = True) -> DataFrame:
+    """Serving events, filtered before copies are dropped, so that the filter reaches the scan."""
     df = read_table(spark, base_dir, "service_events")
+    if where is not None:
+        df = df.filter(where)
     return distinct_by_key(df, ["event_id"]) if distinct else df
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +20,25 @@ from premia.streaming.logs import batch_path, distinct_log, drain, folder_stream
 
 SERVED_VERSION = "3"
 LATENCY_BUDGET_MS = 200.0
+REGISTRY_SCHEMA = "published bigint, model string"
 OUTCOME_SCHEMA = ("request_id string, received_at timestamp, status string, errors array<string>, "
                   "prediction double, model_version string")
 
 
-# ------------------------------------------------------------------ model registry (a folder)
+# ------------------------------------------------------------------ model registry (a table on shared storage)
 
 def publish_linear_model(spark: SparkSession, data_dir: str, version: str, registry: str) -> None:
-    """Write a linear run's weights as the registry's current model (a small JSON document)."""
+    """Add a linear run's weights to the registry as its current model."""
     run = run_of(spark, data_dir, version=version)
     w = models.linear_weights(tables.read_table(spark, data_dir, "linear_weights"), run["run_id"])
     doc = {"model_name": run["model_name"], "model_version": run["model_version"], "weights": w}
-    os.makedirs(registry, exist_ok=True)
-    tmp = os.path.join(registry, ".current.tmp")
-    with open(tmp, "w") as fh:
-        json.dump(doc, fh)
-    os.replace(tmp, os.path.join(registry, "current.json"))
+    row = spark.createDataFrame([(time.time_ns(), json.dumps(doc))], REGISTRY_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(registry)
 
 
-def current_model(registry: str) -> dict:
-    with open(os.path.join(registry, "current.json")) as fh:
-        return json.load(fh)
+def current_model(spark: SparkSession, registry: str) -> dict:
+    newest = spark.read.schema(REGISTRY_SCHEMA).parquet(registry).agg(F.max_by("model", "published")).first()
+    return json.loads(newest[0])
 
 
 def score_requests(df: DataFrame, model: dict) -> DataFrame:
@@ -55,7 +54,7 @@ def score_requests(df: DataFrame, model: dict) -> DataFrame:
 
 def _score_batch_writer(out_dir: str, registry: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        model = current_model(registry)  # picked up anew at every micro-batch boundary
+        model = current_model(batch.sparkSession, registry)  # picked up anew at every micro-batch boundary
         scored = score_requests(batch, model).persist()
         scored.write.mode("overwrite").parquet(batch_path(os.path.join(out_dir, "outcomes"), batch_id))
         (scored.where(F.col("status") == "rejected")
@@ -67,7 +66,7 @@ def _score_batch_writer(out_dir: str, registry: str):
 def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quote requests as a stream: validate, encode, predict with the served model; one outcome each.
 
-    Copies are dropped with watermark-bounded state.  Each micro-batch reads
+    Copies are dropped whenever they arrive.  Each micro-batch reads
     the registry's current model, writes outcomes and a side output of
     rejected requests under its batch id (a replay rewrites the same folder),
     and the checkpoint lets a stopped run resume without loss or repeats.
@@ -76,7 +75,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "score_stream")
     registry = os.path.join(out_dir, "registry")
     publish_linear_model(spark, data_dir, SERVED_VERSION, registry)
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), "quote_requests", ["request_id"])
+    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
     drain(stream.writeStream.foreachBatch(_score_batch_writer(out_dir, registry)), os.path.join(out_dir, "_checkpoint"))
     return spark.read.schema(OUTCOME_SCHEMA).parquet(os.path.join(out_dir, "outcomes"))
 
@@ -88,7 +87,7 @@ def request_attributions_stream(spark: SparkSession, data_dir: str, out_dir: str
     run = run_of(spark, data_dir, version=SERVED_VERSION)
     w = models.linear_weights(tables.read_table(spark, data_dir, "linear_weights"), run["run_id"])
     means = background(spark, data_dir).agg(*[F.avg(f).alias(f) for f in FEATURES]).first().asDict()
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), "quote_requests", ["request_id"])
+    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
     feats = encoding.featurize(validation.validate_requests(stream))
     shap = [F.lit(w.get(f, 0.0)) * (F.col(f) - F.lit(means[f])) for f in FEATURES]
     out = feats.select("request_id", models.linear_prediction(w).alias("prediction"),
@@ -105,7 +104,7 @@ def feedback_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "feedback_log")
     stream = log_stream(spark, data_dir, "feedback_submissions")
     cols = ["prediction_id", "submitted_at", "actual_charge", "predicted_charge", "input_features"]
-    checked = validation.validate_feedback(distinct_log(stream, "feedback_submissions", cols))
+    checked = validation.validate_feedback(distinct_log(stream, cols))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -121,10 +120,10 @@ def feedback_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def request_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per request id from the request log stream; seen-id state bounded by the watermark."""
+    """One row per request id from the request log stream; late rows included."""
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "request_dedup")
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), "quote_requests", ["request_id"])
+    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
     sink = os.path.join(out_dir, "requests")
     drain(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
           os.path.join(out_dir, "_checkpoint"))
@@ -147,7 +146,7 @@ def service_monitoring_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "service_monitoring")
-    stream = distinct_log(log_stream(spark, data_dir, "service_events"), "service_events", ["event_id"])
+    stream = distinct_log(log_stream(spark, data_dir, "service_events"), ["event_id"])
     sink = os.path.join(out_dir, "hourly")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -194,7 +193,7 @@ def drift_by_window(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ref = training_batch(spark, data_dir).encoded
     bins = drift_ops.fit_bins(ref, FEATURES)
     ref_counts = drift_ops.reference_counts(ref, bins)
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), "quote_requests", ["request_id"])
+    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
     v = validation.validate_requests(stream).where("valid").withColumn("day", F.to_date("received_at"))
     enc = v.select("day", "request_id", *_feature_cols())
     counts = drift_ops.bin_counts(enc, bins, group_by=["day"])
@@ -244,8 +243,7 @@ def streaming_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
         F.timestamp_seconds((F.unix_seconds("hi") + F.unix_seconds("lo")) / 2).alias("mid")).first()["mid"]
     first, second = log.where(F.col("received_at") < F.lit(mid)), log.where(F.col("received_at") >= F.lit(mid))
     first.write.mode("errorifexists").parquet(landing)
-    stream = distinct_log(folder_stream(spark, landing, "quote_requests", files_per_trigger=1000),
-                          "quote_requests", ["request_id"])
+    stream = distinct_log(folder_stream(spark, landing, "quote_requests", files_per_trigger=1000), ["request_id"])
     q = (stream.writeStream.foreachBatch(_score_batch_writer(out_dir, registry))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
          .trigger(processingTime="1 second").start())

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from premia.sources.tables import table_path
+
 # Declared schemas of the logs (streams never infer).
 REQUEST_SCHEMA = ("request_id string, received_at timestamp, logged_at timestamp, client_id string, "
                   "user_agent string, body string")
@@ -16,13 +18,14 @@ FEEDBACK_SCHEMA = ("prediction_id string, submitted_at timestamp, actual_charge
                    "predicted_charge double, input_features string")
 SCHEMAS = {"quote_requests": REQUEST_SCHEMA, "service_events": EVENT_SCHEMA,
            "feedback_submissions": FEEDBACK_SCHEMA}
-# How late a row may arrive and still be matched with its copies or its window.
-LATENESS = {"quote_requests": ("received_at", "4 days"), "service_events": ("ts", "2 days"),
-            "feedback_submissions": ("submitted_at", "2 days")}
 
 
 def log_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 100) -> DataFrame:
-    """The named log as a file stream: every new Parquet file of that table in the folder."""
+    """The named log as a file stream: one Parquet file, or every Parquet file of a folder with its name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(path) and store.getFileStatus(path).isDirectory():
+        return folder_stream(spark, table_path(data_dir, name), name, files_per_trigger)
     return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_trigger).parquet(data_dir))
 
@@ -32,10 +35,13 @@ def folder_stream(spark: SparkSession, path: str, name: str, files_per_trigger:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def distinct_log(stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Copies of a log row dropped with state bounded by the event-time watermark."""
-    col, delay = LATENESS[name]
-    return stream.withWatermark(col, delay).dropDuplicatesWithinWatermark(keys)
+def distinct_log(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first of each log row's copies, however late a row arrives: no row is dropped for its time.
+
+    The keys seen so far are the stream's state; they are spread over the shuffle partitions and kept in the
+    checkpoint.
+    """
+    return stream.dropDuplicates(keys)
 
 
 def drain(writer, checkpoint: str):

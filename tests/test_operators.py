@@ -14,10 +14,10 @@ RAW = "record_id long, age int, sex string, bmi double, children int, smoker str
 
 def raw_rows(spark):
     rows = [
-        (1, 25, "male", 22.5, 0, "no", "northeast", 3000.0),
-        (2, 35, "female", 28.0, 2, "yes", "northwest", 15000.0),
-        (3, 45, "male", 31.5, 1, "no", "southeast", 8000.0),
-        (4, 55, "female", 25.0, 3, "no", "southwest", 5000.0),
+        (1, 18, "female", 10.0, 10, "yes", "northeast", 0.0),
+        (2, 100, "female", 60.0, 0, "yes", "northwest", 21480.5),
+        (3, 71, "male", 17.3, 7, "yes", "southwest", 9117.25),
+        (4, 19, "male", 53.1, 0, "no", "southwest", 1642.75),
         (5, 130, "Male", float("nan"), -1, "Yes", "North East", 250000.5),
         (6, None, " male", 95.0, 12, None, None, None),
         (7, 40, "", 8.5, 0, "y", "invalid", -50.0),
@@ -54,40 +54,52 @@ def test_validate_table_missing_column_fails(spark):
 
 
 def test_validate_requests_rules(spark):
-    # request bodies made up for the test
+    # request bodies made up for the test: edges of the ranges, spellings of numbers, and text that is not JSON
     bodies = [
-        ("a", '{"age": 35, "sex": "male", "bmi": 28.5, "children": 2, "smoker": "no", "region": "northeast"}'),
+        ("a", '{"region": "southeast", "smoker": "yes", "children": 0, "bmi": 10, "sex": "female", "age": 100}'),
         ("b", '{"age": "35", "sex": " FEMALE ", "bmi": "28.5", "children": 2.0, "smoker": "Yes", "region": "SouthWest", "x": "y"}'),
         ("c", '{"age": 35.5, "sex": "m", "bmi": 72.5, "children": 14, "smoker": "no", "region": "northeast"}'),
         ("d", '{"age": "thirty-five", "sex": "male", "bmi": "n/a", "children": -2, "smoker": null, "region": "north"}'),
         ("e", '{"age": 35, "sex": "male"'),
         ("f", ""),
+        ("h", "{'age': 100}"),
+        ("i", '{"age": 100} and more'),
+        ("j", '{"age": 100}, {}'),
+        ("k", '{"region": "southeast", "smoker": "yes", "children": "0d", "bmi": 10, "sex": "female", "age": "100d"}'),
         ("g", '{"sex": "male", "bmi": 20, "children": 0, "smoker": "no", "region": "northeast"}'),
     ]
     df = spark.createDataFrame(bodies, "request_id string, body string")
     out = {r["request_id"]: r for r in validation.validate_requests(df).collect()}
-    assert out["a"]["valid"] and out["a"]["age"] == 35
+    assert out["a"]["valid"] and out["a"]["age"] == 100
     assert out["b"]["valid"] and out["b"]["sex"] == "female" and out["b"]["region"] == "southwest"
     assert out["b"]["children"] == 2
     assert out["c"]["errors"] == ["age", "bmi", "children", "sex"]
     assert out["d"]["errors"] == ["age", "bmi", "children", "region", "smoker"]
     assert out["e"]["errors"] == ["body"] and out["f"]["errors"] == ["body"]
+    assert out["h"]["errors"] == out["i"]["errors"] == out["j"]["errors"] == ["body"]
+    assert out["k"]["errors"] == ["age", "children"]
     assert out["g"]["errors"] == ["age"] and out["g"]["sex"] is None
 
 
-def test_exact_quantiles_match_numpy_on_the_bracket_path(spark):
+def test_exact_quantiles_match_numpy(spark):
+    """Long tails, ties, a 0/1 column that changes just at a quartile, one value, infinities, no value."""
     rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.lognormal(9, 1, 3000), np.full(500, 1234.5)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "x double").repartition(5)
-    wanted = {(("x", r)) for r in (0, 17, 1750, 3499)}
-    got = quantiles._order_statistics(df, {"x": {r for _, r in wanted}}, {"x": len(vals)},
-                                      accuracy=1000, collect_limit=100)
-    srt = np.sort(vals)
-    for _, r in wanted:
-        assert got[("x", r)] == srt[r]
-    q = quantiles.exact_quantiles(df, {"x": [0.25, 0.5, 0.75]})["x"]["q"]
-    for p in (0.25, 0.5, 0.75):
-        assert math.isclose(q[p], float(np.quantile(vals, p)), rel_tol=1e-12)
+    n = 4001
+    columns = {"x": np.concatenate([rng.lognormal(9, 3, n - 500), np.full(500, 1234.5)]), "flag": (np.arange(n) >= 1001).astype(float),
+               "one": np.full(n, 3.25), "wide": np.concatenate([[-np.inf, np.inf, 1e300, -1e300], rng.normal(size=n - 4)])}
+    rows = [(*map(float, r), None) for r in zip(*columns.values())]
+    df = spark.createDataFrame(rows, "x double, flag double, one double, wide double, none double").repartition(5)
+    found = quantiles.exact_quantiles(df, {c: [0.25, 0.5, 0.75] for c in df.columns})
+    for c, values in columns.items():
+        for p in (0.25, 0.5, 0.75):
+            assert math.isclose(found[c]["q"][p], float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-12), (c, p)
+    assert found["none"] == {"n": 0, "q": {0.25: None, 0.5: None, 0.75: None}}
+
+
+def test_errors_leave_out_rows_without_a_prediction(spark):
+    rows = spark.createDataFrame([(10.0, 13.0), (20.0, 16.0), (30.0, None), (None, 5.0)], "actual double, predicted double")
+    m = models.regression_metrics(rows, "actual", "predicted").first()
+    assert m["rows"] == 4 and m["rmse"] == math.sqrt(12.5) and m["mae"] == 3.5 and m["r2"] == 0.5
 
 
 def test_iqr_cap_keeps_rows_and_is_idempotent(spark):

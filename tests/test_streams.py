@@ -23,7 +23,7 @@ def test_restart_resumes_without_repeats(spark, small_dir):
     root = tempfile.mkdtemp(prefix="premia-stream-")
     sink, ck = os.path.join(root, "out"), os.path.join(root, "ck")
     for _ in range(2):  # the second run finds nothing new after the checkpoint
-        s = distinct_log(log_stream(spark, small_dir, "quote_requests"), "quote_requests", ["request_id"])
+        s = distinct_log(log_stream(spark, small_dir, "quote_requests"), ["request_id"])
         drain(s.writeStream.format("parquet").option("path", sink).outputMode("append"), ck)
     got = spark.read.parquet(sink)
     want = spark.read.parquet(os.path.join(small_dir, "quote_requests.parquet")).select("request_id").distinct()
@@ -42,3 +42,14 @@ def test_hourly_monitoring_counts_each_event_once(spark, small_dir):
     total = h.agg(F.sum("requests")).first()[0]
     ev = spark.read.parquet(os.path.join(small_dir, "service_events.parquet")).dropDuplicates(["event_id"])
     assert total == ev.where(F.col("kind").isin("prediction", "error")).count()
+
+
+def test_no_request_is_lost_when_the_log_comes_in_many_files_out_of_order(spark, small_dir):
+    log = spark.read.parquet(os.path.join(small_dir, "quote_requests.parquet"))
+    folder = tempfile.mkdtemp(prefix="premia-log-")
+    log.repartition(6, F.xxhash64("request_id", "logged_at")).write.parquet(os.path.join(folder, "quote_requests.parquet"))
+    stream = distinct_log(log_stream(spark, folder, "quote_requests", files_per_trigger=1), ["request_id"])
+    sink = os.path.join(folder, "out")
+    drain(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), os.path.join(folder, "_checkpoint"))
+    found = spark.read.parquet(sink)
+    assert found.count() == found.select("request_id").distinct().count() == log.select("request_id").distinct().count()
