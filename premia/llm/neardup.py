@@ -3,9 +3,9 @@
 An odd sketch folds the MinHash samples of a document into a bitmap of parities.  The bits in which two sketches
 differ tell how many samples differ, most precisely for similar documents, at 128 bytes a document.
 
-Documents with equal shingle sets are one class from the start.  Every class is first compared with one other:
-of the classes in its band buckets, the one that meets most others.  So a large group of copies costs one
-comparison a member.  Classes which that leaves apart are then compared wherever they share a bucket.
+Documents with equal shingle sets are one class from the start.  Every class is first compared with a few others:
+of the classes in its band buckets, those that meet most others.  So a large group of copies costs a few
+comparisons a member.  Classes which that leaves apart are then compared wherever they share a bucket.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ BAND = 5
 BITS = 1024
 #: MinHash samples in a sketch; the first of them also make the bands.
 SAMPLES = 360
+#: Central classes that each class is compared with at first; this saves later work and leaves out nothing.
+CENTRES = 4
 #: Chance to miss a pair that is just similar enough.
 MISS = 1e-6
 
@@ -147,9 +149,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
     near = _apart("sketch_a", "sketch_b") <= sketch_limit(percent)
     met = members.select("bucket", "id").join(live, "id")
-    centres = met.groupBy("bucket").agg(F.max(F.struct("meetings", -F.col("id"))).alias("centre"))
-    best = met.select("bucket", "id").join(centres, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
-    stars = best.select(F.col("id").alias("b"), (-F.col("centre")[centres.schema["centre"].dataType.names[1]]).alias("a")).where("a <> b")
+    centres = met.groupBy("bucket").agg(F.max(F.struct("meetings", (-F.col("id")).alias("place"))).alias("centre"))
+    reached = met.select("bucket", "id").join(centres, "bucket").groupBy("id").agg(F.sort_array(F.collect_set("centre"), asc=False).alias("centres"))
+    best = reached.select(F.col("id").alias("b"), F.explode(F.slice("centres", 1, CENTRES)).alias("centre"))
+    stars = best.select("b", (-F.col("centre")["place"]).alias("a")).where("a <> b")
     first_links = stored(linked(stars), "links")
     groups = stored(components(first_links), "components")
 
