@@ -127,11 +127,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
     classes = signed.where("n > 0").groupBy("same", "n").agg(F.min("id").alias("first"), F.min_by(F.struct("bands", "sketch"), "id").alias("s"))
     classes = stored(classes.select("same", "n", F.col("first").alias("id"), "s.bands", "s.sketch"), "classes")
-    members = classes.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("bucket"))
+    members = classes.select("id", F.posexplode("bands").alias("band", "key")).select("id", "band", F.xxhash64("band", "key").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "members")
     meetings = members.groupBy("id").agg(F.sum("count").alias("meetings"))
-    live = stored(meetings.join(classes.select("id", "sketch"), "id"), "live")
+    live = stored(meetings.join(classes.select("id", "bands", "sketch"), "id"), "live")
     wanted = rows.join(live.select("id"), "id", "left_semi").dropDuplicates(["id"])
 
     def full(column: pa.Array) -> list:
@@ -148,23 +148,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
         return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
     near = _apart("sketch_a", "sketch_b") <= sketch_limit(percent)
-    met = members.select("bucket", "id").join(live, "id")
+    met = members.select("bucket", "id").join(meetings, "id")
     centres = met.groupBy("bucket").agg(F.max(F.struct("meetings", (-F.col("id")).alias("place"))).alias("centre"))
     reached = met.select("bucket", "id").join(centres, "bucket").groupBy("id").agg(F.sort_array(F.collect_set("centre"), asc=False).alias("centres"))
     best = reached.select(F.col("id").alias("b"), F.explode(F.slice("centres", 1, CENTRES)).alias("centre"))
     stars = best.select("b", (-F.col("centre")["place"]).alias("a")).where("a <> b")
     first_links = stored(linked(stars), "links")
-    groups = stored(components(first_links), "components")
+    groups = components(first_links)
 
-    placed = members.select("bucket", "id").join(live.join(groups, "id", "left").select("id", "sketch", F.coalesce("component", "id").alias("group")), "id")
+    placed = members.select("bucket", "band", "id").join(groups, "id", "left").select("bucket", "band", "id", F.coalesce("component", "id").alias("group"))
     # the largest group of a bucket need not be compared with itself
     main = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    placed = placed.join(main, "bucket")
-    rest, others = (placed.select("bucket", "main", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "sketch")]) for x in "ab")
+    placed = stored(placed.join(main, "bucket").join(live.drop("meetings"), "id"), "mixed")
+    rest, others = (placed.select("bucket", "band", "main", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "bands", "sketch")]) for x in "ab")
     once = (F.col("group_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
-    crossed = rest.where("group_a <> main").join(others.drop("main"), "bucket").where((F.col("group_a") != F.col("group_b")) & once & near)
+    # a pair counts in the first bucket that it shares
+    first_met = F.array_position(F.zip_with("bands_a", "bands_b", lambda a, b: a == b), True) == F.col("band") + 1
+    crossed = rest.where("group_a <> main").join(others.drop("main", "band"), "bucket").where((F.col("group_a") != F.col("group_b")) & once & near & first_met)
     more = stored(linked(crossed.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()), "links")
-    final = stored(components(first_links.union(more)), "components") if more.limit(1).count() else groups
+    final = components(first_links.union(more)) if more.limit(1).count() else groups
 
     class_of = classes.select("same", "id").join(final, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     return (signed.select("id", "n", "same").join(class_of, "same", "left")
