@@ -1,7 +1,7 @@
 """Near-duplicate documents: MinHash bands propose pairs, odd sketches sift them, full shingle sets decide.
 
 An odd sketch folds the MinHash samples of a document into a bitmap of parities.  The bits in which two sketches
-differ tell how many samples differ, most precisely for similar documents, at 128 bytes a document.
+differ tell how many samples differ, most precisely for similar documents, at 256 bytes a document.
 
 Documents with equal shingle sets are one class from the start.  Every class is first compared with a few others:
 of the classes in its band buckets, those that meet most others.  So a large group of copies costs a few
@@ -27,9 +27,9 @@ WORDS = 5
 PERCENT = 80
 BAND = 5
 #: Bits of an odd sketch.
-BITS = 1024
+BITS = 2048
 #: MinHash samples in a sketch; the first of them also make the bands.
-SAMPLES = 360
+SAMPLES = 1440
 #: Central classes that each class is compared with at first; this saves later work and leaves out nothing.
 CENTRES = 4
 #: Chance to miss a pair that is just similar enough.
@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     bands, long_list = bands_for(percent), ArrayType(LongType())
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
     fields = [StructField("n", LongType()), StructField("same", long_list), StructField("bands", long_list), StructField("sketch", long_list)]
-    signed = stored(with_arrays(rows, "body", fields, _signer(words, bands), ["id"], 1 << 20), "signatures")
+    signed = stored(with_arrays(rows, "body", fields, _signer(words, bands), ["id"], 1 << 20, 1 << 11), "signatures")
 
     classes = signed.where("n > 0").groupBy("same", "n").agg(F.min("id").alias("first"), F.min_by(F.struct("bands", "sketch"), "id").alias("s"))
     classes = stored(classes.select("same", "n", F.col("first").alias("id"), "s.bands", "s.sketch"), "classes")
