@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from premia.llm.stored import stored
+
 #: Short notices by which the licences are usually named.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -33,23 +35,23 @@ def _words(text: str) -> Column:
 
 
 def match_lines(lines: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """(line, licence, cosine) for the distinct ``lines`` that are close to a template; the best one, ties by name."""
+    """(id, licence, cosine) for the ``lines`` (id, line) that are close to a template; the best one, ties by name."""
     spark = lines.sparkSession
-    templates = spark.createDataFrame(list(TEMPLATES.items()), "name string, line string")
-    texts = lines.select(F.lit(None).cast("string").alias("name"), "line").union(templates)
-    counts = texts.select("name", "line", _words("line").alias("word")).groupBy("name", "line", "word").count()
+    templates = spark.createDataFrame([(name, name, line) for name, line in TEMPLATES.items()], "name string, id string, line string")
+    texts = lines.select(F.lit(None).cast("string").alias("name"), "id", "line").union(templates)
+    counts = stored(texts.select("name", "id", _words("line").alias("word")).groupBy("name", "id", "word").count(), "words")
     rarity = counts.groupBy("word").agg(F.count("*").alias("texts"))
-    total = texts.agg(F.count("*").alias("total"))
+    total = counts.agg(F.count_distinct("id").alias("total"))
     weighed = counts.join(rarity, "word").join(F.broadcast(total)).select(
-        "name", "line", "word", (F.col("count") * (1 + F.log((F.col("total") + 1) / F.col("texts")))).alias("w"))
-    size = weighed.groupBy("name", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
+        "name", "id", "word", (F.col("count") * (1 + F.log((F.col("total") + 1) / F.col("texts")))).alias("w"))
+    size = weighed.groupBy("name", "id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
     named = weighed.where("name IS NOT NULL").select("word", F.col("name").alias("licence"), F.col("w").alias("v"))
     template_size = size.where("name IS NOT NULL").select(F.col("name").alias("licence"), F.col("size").alias("template_size"))
-    dots = (weighed.where("name IS NULL").join(F.broadcast(named), "word").groupBy("line", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-            .join(F.broadcast(template_size), "licence").join(size.where("name IS NULL").drop("name"), "line"))
+    dots = (weighed.where("name IS NULL").join(F.broadcast(named), "word").groupBy("id", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+            .join(F.broadcast(template_size), "licence").join(size.where("name IS NULL").drop("name"), "id"))
     close = dots.withColumn("cosine", F.col("dot") / (F.col("size") * F.col("template_size"))).where(F.col("cosine") >= similar)
-    best = close.groupBy("line").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("b"))
-    return best.select("line", "b.licence", (-F.col("b.far")).alias("cosine"))
+    best = close.groupBy("id").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("b"))
+    return best.select("id", "b.licence", (-F.col("b.far")).alias("cosine"))
 
 
 def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", text: str = "text", similar: float = SIMILAR) -> DataFrame:
@@ -62,8 +64,9 @@ def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", tex
     """
     rows = files.select(F.col(key).alias("key"), F.col(path).alias("path"), F.col(text).alias("body"))
     lines = rows.where(F.col("body").rlike(NAMING)).select("key", "path", F.explode(F.split("body", r"[\r\n]+")).alias("line"))
-    lines = lines.where(F.col("line").rlike(NAMING)).select("key", "path", F.trim("line").alias("line"))
-    notices = lines.join(match_lines(lines.select("line").distinct(), similar), "line")
+    lines = stored(lines.where(F.col("line").rlike(NAMING)).select("key", "path", F.trim("line").alias("line")).withColumn("id", F.md5("line")), "lines")
+    # from here on a digest stands for each line, however long it is
+    notices = stored(lines.select("key", "path", "id").join(match_lines(lines.select("id", "line").dropDuplicates(["id"]), similar), "id"), "notices")
     best = F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("b")
     own = notices.groupBy("key").agg(best)
 
