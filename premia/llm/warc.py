@@ -70,13 +70,15 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
     firsts = rows.where(F.octet_length("payload") >= shared_bytes).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     again = rows.select("key", "digest").join(firsts, "digest").where("key > first").select("key", "digest", "first").distinct()
-    sorted_rows = (rows.join(again, ["key", "digest"], "left").select("key", "url", "payload", "first")
-                   .repartitionByRange(partitions, "key").sortWithinPartitions("key", "url", "payload"))
+    # Marks travel among the pages, each just before the rows that it is about, so payloads are shuffled only once.
+    marks = again.select("key", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "first")
+    sorted_rows = (rows.withColumn("first", F.lit(None).cast("long")).union(marks)
+                   .repartitionByRange(partitions, "key").sortWithinPartitions("key", "digest", F.col("first").asc_nulls_last(), "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
-        part, number, out = TaskContext.get().partitionId(), 0, None
+        part, number, out, mark = TaskContext.get().partitionId(), 0, None, (None, None, None)
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -85,12 +87,16 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                                                 "first_key": keys[0], "last_key": keys[-1]}], schema=manifest_schema)
 
         for batch in batches:
-            for k, u, data, first in zip(*(batch.column(i) for i in range(4))):
+            for k, u, data, digest, first in zip(*batch.columns):
+                if first.is_valid:
+                    mark = k.as_py(), digest.as_py(), first.as_py()
+                    continue
+                earlier = mark[2] if mark[:2] == (k.as_py(), digest.as_py()) else None
                 if out is None:
                     name = f"pages-{part:05d}-{number:05d}.warc.gz"
                     temporary = f"{base}/{name}.{uuid.uuid4().hex}.tmp"
                     out, size, check, keys = store.open_output_stream(temporary), 0, hashlib.sha256(), []
-                member = gzip.compress(record(k.as_py(), u.as_py(), data.as_py(), first.as_py(), date), 6, mtime=0)
+                member = gzip.compress(record(k.as_py(), u.as_py(), data.as_py(), earlier, date), 6, mtime=0)
                 out.write(member)
                 check.update(member)
                 size += len(member)
