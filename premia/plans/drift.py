@@ -73,12 +73,12 @@ def drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ref = training_batch(spark, data_dir).encoded
     bins = drift_ops.fit_bins(ref, FEATURES)
     weekly = tables.applicants(spark, data_dir, where=F.col("batch") != "initial")
-    cur = _encode_keep(weekly, "batch")
+    cur = encode_keep(weekly, "batch")
     out = drift_ops.psi_table(cur, bins, drift_ops.reference_counts(ref, bins), group_by=["batch"])
     return out.select("batch", "feature", "psi", "n_out_of_range", (F.col("psi") >= PSI_THRESHOLD).alias("drifted"))
 
 
-def _encode_keep(df: DataFrame, keep: str, clean: bool = False) -> DataFrame:
+def encode_keep(df: DataFrame, keep: str, clean: bool = False) -> DataFrame:
     """Encode raw rows while carrying one extra column through."""
     from premia.operators import encoding
     from premia.functions.columns import nan_to_null
@@ -122,7 +122,7 @@ def retrain_check(spark: SparkSession, data_dir: str, out_dir: str | None = None
     bins = drift_ops.fit_bins(ref, FEATURES)
     ref_counts = drift_ops.reference_counts(ref, bins)
     rows_before = ref.count()
-    weekly = _encode_keep(tables.applicants(spark, data_dir, where=F.col("batch") != "initial"), "batch", clean=True).persist()
+    weekly = encode_keep(tables.applicants(spark, data_dir, where=F.col("batch") != "initial"), "batch", clean=True).persist()
     psi = drift_ops.psi_table(weekly, bins, ref_counts, group_by=["batch"])
     reports.write_report(psi, os.path.join(out_dir, "drift"))
     per_batch = (spark.read.json(os.path.join(out_dir, "drift"))
@@ -162,7 +162,7 @@ def retrain_over_batches(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "retrain_over_batches")
     base_path = os.path.join(out_dir, "training", "step=000")
     training_batch(spark, data_dir).encoded.write.mode("errorifexists").parquet(base_path)
-    weekly = _encode_keep(tables.applicants(spark, data_dir, where=F.col("batch") != "initial"), "batch", clean=True)
+    weekly = encode_keep(tables.applicants(spark, data_dir, where=F.col("batch") != "initial"), "batch", clean=True)
     weekly_path = os.path.join(out_dir, "weekly")
     weekly.write.mode("errorifexists").partitionBy("batch").parquet(weekly_path)
     weekly = spark.read.parquet(weekly_path)

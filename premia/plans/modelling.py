@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from premia.operators import explain, models, profile, scaling, splits
 from premia.plans.common import (FEATURES, clean_batch, encode_raw, ingest, linear_prediction_strict, predictor,
                                  run_of, all_runs, start, training_batch)
+from premia.plans.drift import encode_keep
 from premia.plans.preparation import SEED, split_and_scale, with_split
 from premia.session import new_run_dir
 from premia.sources import reports, tables
@@ -143,7 +144,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     run, w = _linear_run(spark, data_dir, "3")
     raw = tables.applicants(spark, data_dir)
-    enc = encode_raw(raw).join(raw.select("record_id", F.col("region").alias("grp")), "record_id")
+    enc = encode_keep(raw.withColumn("grp", F.col("region")), "grp")
     scored = enc.select("grp", "charges", linear_prediction_strict(w).alias("prediction")).where(
         F.col("prediction").isNotNull() & F.col("charges").isNotNull())
     # one pass: each row counts in its region group (null included) and in 'all'

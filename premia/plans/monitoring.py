@@ -264,8 +264,8 @@ def batch_score_applicants(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def encode_keep_batch(raw: DataFrame) -> DataFrame:
-    from premia.plans.drift import _encode_keep
-    return _encode_keep(raw, "batch")
+    from premia.plans.drift import encode_keep
+    return encode_keep(raw, "batch")
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -25,12 +25,6 @@ def norm(v, places=5):
     return v
 
 
-def same_rows(spark_rows, duck_rows, places=5):
-    a = sorted((tuple(norm(x, places) for x in r) for r in spark_rows), key=repr)
-    b = sorted((tuple(norm(x, places) for x in r) for r in duck_rows), key=repr)
-    return a == b, a[:3], b[:3]
-
-
 def _close(x, y):
     if isinstance(x, float) and isinstance(y, float):
         return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)

@@ -158,9 +158,8 @@ def test_regression_metrics_constant_label(spark):
 
 
 def test_rank_attributions_rounds_halves_up(spark):
-    df = spark.createDataFrame([("r", "age", -2.5), ("r", "sex", 2.5), ("r", "bmi", 0.0)],
-                               "request_id string, feature string, shap double")
-    out = {r["feature"]: r for r in explain.rank_attributions(df, "request_id", APPLICANTS.features).collect()}
+    df = spark.createDataFrame([("r", -2.5, 2.5, 0.0)], "request_id string, age double, sex double, bmi double")
+    out = {r["feature"]: r for r in explain.rank_attributions(df, "request_id", {f: F.col(f) for f in ("age", "sex", "bmi")}).collect()}
     assert out["age"]["effect"] == -2 and out["sex"]["effect"] == 3 and out["bmi"]["direction"] == "none"
     assert out["age"]["rank"] == 1 and out["sex"]["rank"] == 2
 
