@@ -9,6 +9,9 @@ from premia.llm import decontamination, language, neardup, repeats, tokenizer
 from premia.session import new_run_dir
 from premia.sources.tables import read_table
 
+#: Passages of so many words go if they occur more than once: all that are longer than 50 words.
+PASSAGE_WORDS = 51
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, since they hold no letter."""
@@ -25,9 +28,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once, and drop documents of which nothing but blanks is left."""
+    """Cut passages of over 50 words that occur more than once, and drop documents of which nothing but blanks is left."""
     names = docs.columns
-    left = repeats.remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, _text("kept")).otherwise(F.col("kept").cast("string")))
+    left = repeats.remove_repeats(docs, length=PASSAGE_WORDS, words=True).withColumn("text", F.when(F.col("n_removed") > 0, _text("kept")).otherwise(F.col("kept").cast("string")))
     some = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.char_length("text").cast("long"))
     return some.select(*names)
 

@@ -7,6 +7,8 @@ bytes, bring all repeats together.  The suffixes are dealt out by sampled splitt
 comparing neighbours tells which places repeat with everything around them.  Places where a repeat begins or
 ends, and those at the ends of a range, whose neighbours are elsewhere, go on to a comparison stretch by stretch.
 Leading bytes are compared by 64-bit hashes.
+
+Lengths can also be counted in words: then a hash of each word takes the place of a byte.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from premia.llm.bytewords import FACTOR, INVERSE, _power_table, mix, pieces, text_bytes
+from premia.llm.bytewords import BLANKS, FACTOR, INVERSE, LOWER, _power_table, mix, pieces, text_bytes, words_of
 from premia.llm.stored import stored
 
 LENGTH = 400
@@ -42,6 +44,24 @@ class _Hashes:
         return mix((self.sums[size:] - self.sums[:-size]) * self.down[: len(self.sums) - size])
 
 
+def _words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word, and each row's first; characters of scripts without blanks are words."""
+    found = words_of(raw, offsets, BLANKS)
+    after = np.append(raw[1:], 0)
+    lone = ((raw >= 0xE3) & (raw <= 0xE9)) | ((raw == 0xE2) & (after >= 0xBA)) | ((raw == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+    if not lone.any():
+        return found.start, found.end, found.hash, found.first
+    start = np.union1d(found.start, np.flatnonzero(lone))
+    end = np.minimum(np.append(start[1:], len(raw)), found.end[np.searchsorted(found.start, start, side="right") - 1])
+    return start, end, _Hashes(LOWER[raw]).of(start, end), np.searchsorted(start, offsets)
+
+
+def _units(column: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes, or hashes of words, with each row's first (n+1 numbers)."""
+    raw, offsets = text_bytes(column)
+    return _words(raw, offsets)[2:] if words else (raw, offsets)
+
+
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     """Smallest of x[i : i + width] for each i."""
     n = len(x)
@@ -80,11 +100,11 @@ def _runs(raw: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.nda
             "start": start - offsets[row], "size": count, "folded": np.logical_or.reduceat(first[valid] != last[valid], heads)}
 
 
-def _scan(length: int):
+def _scan(length: int, words: bool):
     def run(batches):
         for batch in batches:
             for part in pieces(batch, "body", 1 << 20):
-                found = _runs(*text_bytes(part.column(2)), length)
+                found = _runs(*_units(part.column(2), words), length)
                 at = pa.array(found["row"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found["lead"]), pa.array(found["span"]), part.column(0).take(at), part.column(1).take(at),
@@ -133,13 +153,13 @@ def _judge(batches):
         yield from told(held, not begun, True).to_batches()
 
 
-def _stretches(length: int):
+def _stretches(length: int, words: bool):
     """Hashes of single stretches in the runs that are open or lend theirs."""
 
     def run(batches):
         for batch in batches:
             for part in pieces(batch, "body", 1 << 20):
-                raw, offsets = text_bytes(part.column(2))
+                raw, offsets = _units(part.column(2), words)
                 hashes, runs = _Hashes(raw), part.column(3)
                 row = np.repeat(np.arange(len(part)), np.diff(runs.offsets.to_numpy()))
                 start, size, state = (runs.flatten().field(i).to_numpy() for i in range(3))
@@ -154,13 +174,24 @@ def _stretches(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", carry: list[str] | None = None, length: int = LENGTH) -> DataFrame:
+def _covered(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Which of n places lie in any of the ranges."""
+    depth = np.zeros(n + 1, np.int64)
+    np.add.at(depth, start, 1)
+    np.add.at(depth, end, -1)
+    return np.cumsum(depth[:-1]) > 0
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", carry: list[str] | None = None, length: int = LENGTH, words: bool = False) -> DataFrame:
     """The columns in ``carry`` (all but the text), and what is left of each text.
 
     A byte goes if any ``length`` bytes around it occur elsewhere, in the same text or another; so all copies go,
     not all but one.  New columns: ``n_bytes`` of the text in UTF-8, ``n_removed``, ``n_spans`` removed in one piece
     each, and ``kept``, the other bytes in order, which may begin or end inside a character.
 
+    With ``words``, ``length`` counts words: they end at ASCII blanks, with A-Z as a-z, and Chinese, Japanese, Thai and
+    Lao characters count as one each.  Whole words go then, with the blanks between them.
+
     Null texts are empty; texts shorter than ``length`` are kept whole.  Repeated rows are copies of each other.
     The texts are read several times and must be the same each time, as a stored table is.
     """
@@ -172,14 +203,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", carry: list[str] | None
     long_enough = rows.where(F.octet_length("body") >= length)
 
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    suffixes = long_enough.mapInArrow(_scan(length), _RUNS)
+    suffixes = long_enough.mapInArrow(_scan(length, words), _RUNS)
     dealt = suffixes.repartitionByRange(partitions, "lead", "span", "id", "start").sortWithinPartitions("lead", "span", "id", "start")
     judged = stored(dealt.mapInArrow(_judge, "id long, mark long, start int, size int, state int"), "repeats")
 
     unclear = judged.where(F.col("state") != REPEATED).distinct()
     lists = unclear.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size", "state")).alias("runs"))
     singles = long_enough.join(lists, ["id", "mark"]).select("id", "mark", "body", "runs").mapInArrow(
-        _stretches(length), "stretch long, id long, mark long, at int, open boolean")
+        _stretches(length, words), "stretch long, id long, mark long, at int, open boolean")
     singles = stored(singles, "stretches")
     twice = singles.groupBy("stretch").count().where("count > 1")
     more = singles.where("open").join(twice, "stretch", "left_semi").select("id", "mark", F.col("at").alias("start"), F.lit(1).alias("size"))
@@ -196,10 +227,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", carry: list[str] | None
                 runs = runs.fill_null([]) if runs.null_count else runs
                 row = np.repeat(np.arange(len(part)), np.diff(runs.offsets.to_numpy()))
                 start, size = (runs.flatten().field(i).to_numpy() for i in range(2))
-                depth = np.zeros(len(raw) + 1, np.int64)
-                np.add.at(depth, offsets[row] + start, 1)
-                np.add.at(depth, offsets[row] + start + size - 1 + length, -1)
-                gone = np.cumsum(depth[:-1]) > 0
+                begin, end, _, first = _words(raw, offsets) if words else (None, None, None, offsets)
+                gone = _covered(first[row] + start, first[row] + start + size - 1 + length, first[-1])
+                if words:  # from the first to the last word of each piece
+                    edge = np.zeros(len(gone) + 1, dtype=bool)
+                    edge[first] = True
+                    heads = gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]]))
+                    tails = gone & (edge[1:] | ~np.concatenate([gone[1:], [False]]))
+                    gone = _covered(begin[heads], end[tails], len(raw))
                 heads = gone.copy()
                 heads[1:] &= ~gone[:-1]
                 firsts = offsets[:-1][offsets[:-1] < len(raw)]

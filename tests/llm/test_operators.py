@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from premia.llm import chat, components, decontamination, language, licences, markov, neardup, neighbours, repeats, tokenizer, warc
 from premia.llm.pretokens import pretokens
 
@@ -182,6 +183,32 @@ def test_repeats_match_a_count_of_every_stretch(spark, length):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
 
 
+def test_repeats_of_words_match_a_count_of_every_window(spark):
+    rng = random.Random(8)
+    parts = [prose(rng, rng.randint(1, 12)) for _ in range(9)] + ["潮と塩の話", "ore潮"]
+    rows = [(i, rng.choice([" ", "\n", "  "]).join(rng.choice(parts) for _ in range(rng.randint(0, 5)))) for i in range(80)]
+    word = re.compile(r"[\u3040-\u9fff][^\s\u3040-\u9fff]*|[^\s\u3040-\u9fff]+")
+    found = {i: [(m.start(), m.end(), lower(m[0])) for m in word.finditer(text)] for i, text in rows}
+    windows = lambda own: [tuple(w for _, _, w in own[k: k + 8]) for k in range(len(own) - 7)]
+    counts = Counter(w for own in found.values() for w in windows(own))
+    expected = {}
+    for i, text in rows:
+        gone = {k + j for k, w in enumerate(windows(found[i])) if counts[w] > 1 for j in range(8)}
+        cut = {c for k in gone for c in range(found[i][k][0], found[i][k + 1][0] if k + 1 in gone else found[i][k][1])}
+        expected[i] = "".join(c for at, c in enumerate(text) if at not in cut)
+    left = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), length=8, words=True).collect()
+    assert {r.doc_id: r.kept.decode() for r in left} == expected and any(r.n_removed for r in left)
+
+
+def test_pipeline_cuts_a_repeated_passage_of_51_short_words(spark):
+    rng = random.Random(9)
+    passage, shorter = (" ".join(rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(n)) for n in (51, 50))
+    rows = [(1, f"one {passage} end"), (2, f"two {passage} stop"), (3, f"three {shorter} end"), (4, f"four {shorter} stop")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert left == {1: "one  end", 2: "two  stop", 3: rows[2][1], 4: rows[3][1]}
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts:
