@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from importlib import metadata, resources
 
 import numpy as np
 import pyarrow as pa
@@ -239,6 +240,25 @@ def test_licences_by_notice_and_by_nearest_directory(spark):
                      5: (None, None, None), 6: (None, None, None), 7: (None, None, None)}
 
 
+def test_whole_licence_texts_and_headers_are_recognized(spark):
+    installed = {"pytest": "MIT", "tiktoken": "MIT", "psutil": "BSD-3-Clause", "idna": "BSD-3-Clause", "requests": "Apache-2.0"}
+    rows = []
+    for name in installed:
+        file = next(f for f in metadata.files(name) if f.name.startswith("LICENSE") and "dist-info" in str(f))
+        text = file.locate().read_text("utf-8")
+        rows += [(f"{name}/LICENSE", text), (f"{name}/src/a.py", "import os")]
+    untitled = rows[0][1][rows[0][1].index("Permission"):]
+    texts = {k.name.removesuffix(".txt"): k.read_text("utf-8") for k in resources.files("premia.llm").joinpath("licence_texts").iterdir()}
+    rows += [("untitled/COPYING", untitled), ("untitled/a.c", "int x;")] + [(f"{k}/COPYING", f"Copyright 2020 A. Person\n\n{text}") for k, text in texts.items()]
+    marks = {"# ": "", "// ": "", " * ": "/*\n"}
+    rows += [(f"h{i}/{k}", start + "".join(f"{mark}{line}\n" for line in ["Copyright 2020 A. Person", "", *text.split("\n")]) + ("*/" if start else "") + "\nx = 1")
+             for i, (mark, start) in enumerate(marks.items()) for k, text in licences.HEADERS.items()]
+    found = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, path string, text string")).collect()}
+    expected = {f"{k}/{f}": v for k, v in installed.items() for f in ("LICENSE", "src/a.py")} | {"untitled/COPYING": "MIT", "untitled/a.c": "MIT"}
+    expected |= {f"{k}/COPYING": k for k in texts} | {f"h{i}/{k}": k for i in range(3) for k in licences.HEADERS}
+    assert found == expected
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(i, f"http://h.example/{i}\r\nX: 1" if i % 9 else None, f"<p>{i % 40}é</p>" * (i % 7)) for i in range(120)] + [(500, "u", None)]
     folder = str(tmp_path / "archives")
