@@ -1,9 +1,8 @@
 """A hidden Markov language model over words, trained by Baum-Welch and scored exactly.
 
-States emit one of a fixed number of word classes, chosen by hash, and the class gives the word by its smoothed
-count in the training texts.  So the matrices that tasks share never grow with the vocabulary, while every word
-of the corpus is counted.  Expected counts are summed in each task and added up by Spark after each pass; texts
-are scored by the scaled forward recursion over their whole length.
+Every distinct word has its own probability in each state.  Expected counts by word and state are added up in buckets
+of words after each pass and sent back to the blocks of text that have the word, so no task holds the vocabulary.
+Texts are scored by the scaled forward recursion over their whole length.
 """
 
 from __future__ import annotations
@@ -12,16 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
-from premia.llm.bytewords import BLANKS, Words, text_bytes, words_of
+from premia.llm.bytewords import BLANKS, Words, mix, text_bytes, words_of
 from premia.llm.wordblocks import Block, from_bytes, look_up, pack, reassemble, to_bytes, unpack
 from premia.session import new_run_dir
 
-CLASSES = 1 << 12
-END = CLASSES  # the class of the end of a text
+#: Words are dealt to buckets by their hash modulo this number.
+SLOTS = 1 << 12
 STATES = 8
 PASSES = 6
 #: Training cuts texts into stretches of so many words, each begun by the start distribution.
@@ -30,37 +30,67 @@ STRETCH = 128
 
 @dataclass
 class Model:
-    """Start, transition (from, to) and emission (class, state) probabilities."""
+    """Start, transition (from, to) and emission (word, state) probabilities."""
 
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
 
 
-def _first_guess(classes: np.ndarray) -> Model:
-    """States that differ from the training texts' class shares by a seeded factor, and mostly persist."""
-    noise = np.random.default_rng(7).normal(0, 0.5, (CLASSES + 1, STATES))
-    emit = (classes[:, None] + 0.5) * np.exp(noise)
-    move = np.full((STATES, STATES), 0.1 / (STATES - 1))
-    np.fill_diagonal(move, 0.9)
-    return Model(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0))
+@dataclass
+class Counts:
+    """What a pass has counted in all texts: transitions, starts, ends and all tokens by state."""
+
+    start: np.ndarray
+    move: np.ndarray
+    end: np.ndarray
+    state: np.ndarray
+    tokens: int
+    distinct: int
+
+    def model(self, words: np.ndarray) -> Model:
+        """Probabilities for a block with these counts by word and state; the end of a text is its last row.
+
+        Each known word, and one for all others, counts once more, dealt to the states by their shares; so the states
+        together give a word its smoothed share of the corpus.
+        """
+        share = np.maximum(self.state, 1e-9) / max(self.tokens, 1)
+        emit = (np.concatenate([words, self.end[None]]) / share + 1) / (self.tokens + self.distinct + 1)
+        start, move = self.start + 0.1, self.move + 0.1
+        return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit)
+
+
+def _first_guess(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Counts dealt to the states by shares that depend on the word's hash."""
+    with np.errstate(over="ignore"):
+        seeds = mix(hashes[:, None] + np.arange(1, STATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    shares = np.exp((seeds >> np.uint64(11)) / 2.0**53 * 1.7)
+    return counts[:, None] * shares / shares.sum(axis=1, keepdims=True)
+
+
+def _by_state(values: np.ndarray) -> dict[str, pa.Array]:
+    return {f"s{k}": pa.array(values[:, k].astype(np.float32)) for k in range(STATES)}
+
+
+def _matrix(table: pa.Table) -> np.ndarray:
+    return np.stack([table.column(f"s{k}").to_numpy() for k in range(STATES)], axis=1).astype(float)
 
 
 def _with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all words with an end after each text, and each text's first place."""
+    """Numbers of all words with an end after each text, and each text's first place."""
     first = block.first + np.arange(len(block.counts) + 1)
-    classes = np.full(first[-1], END, np.int64)
+    tokens = np.full(first[-1], len(block.hashes), np.int64)
     inner = np.ones(first[-1], dtype=bool)
     inner[first[1:] - 1] = False
-    classes[inner] = block.hashes[block.tokens]
-    return classes, first
+    tokens[inner] = block.tokens
+    return tokens, first
 
 
-def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, model: Model, totals: dict[str, np.ndarray]) -> None:
+def _expected(tokens: np.ndarray, start: np.ndarray, size: np.ndarray, model: Model, totals: dict[str, np.ndarray]) -> None:
     """Add the expected counts of some stretches, longest first."""
     steps = int(size[0])
     alive = np.searchsorted(-size, -np.arange(steps), side="left")  # stretches longer than t
-    seen = [classes[start[:n] + t] for t, n in enumerate(alive)]
+    seen = [tokens[start[:n] + t] for t, n in enumerate(alive)]
     move = model.move.astype(np.float32)
     ahead, scale, now = [], [], None
     for t, n in enumerate(alive):
@@ -69,7 +99,6 @@ def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, model: M
         now = now / sums
         ahead.append(now)
         scale.append(sums)
-        totals["log"] += np.log(sums, dtype=np.float64).sum()
     back = np.ones((alive[-1], STATES), np.float32)
     weights = [None] * steps
     for t in range(steps - 1, -1, -1):
@@ -83,50 +112,64 @@ def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, model: M
     totals["start"] += weights[0].sum(axis=0)
     seen, weights = np.concatenate(seen), np.concatenate(weights)
     for k in range(STATES):
-        totals["emit"][:, k] += np.bincount(seen, weights=weights[:, k], minlength=CLASSES + 1)
-
-
-def _one_pass(blocks: DataFrame, model: Model) -> tuple[Model, float]:
-    shared = blocks.sparkSession.sparkContext.broadcast(Model(model.start, model.move, model.emit.astype(np.float32)))
-
-    def count(batches):
-        now = shared.value
-        totals = {"log": np.zeros(1), "start": np.zeros(STATES), "move": np.zeros((STATES, STATES)), "emit": np.zeros((CLASSES + 1, STATES))}
-        for batch in batches:
-            for data in batch.column(0).to_pylist():
-                block = unpack(data)
-                classes, first = _with_ends(block)
-                learn = np.flatnonzero(block.kept.column(0).to_numpy(zero_copy_only=False))
-                begin, size = first[learn], first[learn + 1] - first[learn]
-                cuts = -(-size // STRETCH)
-                text = np.repeat(np.arange(len(learn)), cuts)
-                shift = (np.arange(len(text)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * STRETCH
-                start, length = begin[text] + shift, np.minimum(STRETCH, size[text] - shift)
-                order = np.argsort(-length, kind="stable")
-                for i in range(0, len(order), 4096):
-                    part = order[i: i + 4096]
-                    _expected(classes, start[part], length[part], now, totals)
-        values = np.concatenate([totals[k].ravel() for k in ("log", "start", "move", "emit")])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["cell", "value"])
-
-    cells = blocks.select("rows").mapInArrow(count, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-    values = np.zeros(1 + STATES + STATES * STATES + (CLASSES + 1) * STATES)
-    values[cells.cell.to_numpy()] = cells.value
-    log, start, move, emit = np.split(values, np.cumsum([1, STATES, STATES * STATES]))
-    move, emit = move.reshape(STATES, STATES) * model.move + 0.1, emit.reshape(CLASSES + 1, STATES)
-    emit = emit + 1e-3 + 0.5 * emit.sum(axis=1, keepdims=True) / max(emit.sum(), 1)
-    return Model((start + 0.1) / (start + 0.1).sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0)), float(log[0])
-
-
-def _text_scores(classes: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:
-    """log10 probability of each class sequence, all texts in step, longest first."""
+        totals["emit"][:, k] += np.bincount(seen, weights=weights[:, k], minlength=len(model.emit))
+
+
+def _gather(block: Block, answers: dict[int, tuple[np.ndarray, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a block its number in its bucket, its count and its counts by state."""
+    word, count, states = np.zeros(len(block.hashes), np.int64), np.zeros(len(block.hashes), np.int64), np.zeros((len(block.hashes), STATES))
+    for numbers, data in answers.values():
+        table = from_bytes(data)
+        word[numbers], count[numbers], states[numbers] = table.column("word").to_numpy(), table.column("n").to_numpy(), _matrix(table)
+    return word, count, states
+
+
+def _one_pass(blocks: DataFrame, answers: DataFrame, counts: Counts, buckets: int) -> DataFrame:
+    """New answers for all blocks, with the sums over all texts as a summary."""
+    shared = blocks.sparkSession.sparkContext.broadcast(counts)
+
+    def count(block: Block, found) -> pa.Table:
+        word, n, states = _gather(block, found)
+        model = shared.value.model(states)
+        model.emit = model.emit.astype(np.float32)
+        totals = {"start": np.zeros(STATES), "move": np.zeros((STATES, STATES)), "emit": np.zeros(model.emit.shape)}
+        tokens, first = _with_ends(block)
+        learn = np.flatnonzero(block.kept.column(0).to_numpy(zero_copy_only=False))
+        begin, size = first[learn], first[learn + 1] - first[learn]
+        cuts = -(-size // STRETCH)
+        text = np.repeat(np.arange(len(learn)), cuts)
+        shift = (np.arange(len(text)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * STRETCH
+        start, length = begin[text] + shift, np.minimum(STRETCH, size[text] - shift)
+        order = np.argsort(-length, kind="stable")
+        for i in range(0, len(order), 4096):
+            part = order[i: i + 4096]
+            _expected(tokens, start[part], length[part], model, totals)
+        emit = totals["emit"]
+        sums = np.concatenate([totals["start"], (totals["move"] * model.move).ravel(), emit[-1], emit.sum(axis=0)])
+        packs = [(b, to_bytes({"word": pa.array(word[at]), "n": pa.array(n[at]), **_by_state(emit[at])})) for b, (at, _) in found.items()]
+        packs.append((-1, to_bytes({"sum": pa.array(sums)})))
+        kind = pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary())]))
+        return pa.table({"block": pa.array([block.id], pa.int64()), "packs": pa.array([[{"bucket": b, "words": data} for b, data in packs]], kind)})
+
+    def add(packs: list[pa.Table]) -> list[bytes]:
+        if packs[0].column_names == ["sum"]:
+            return [b""] * len(packs) + [to_bytes({"sum": pa.array(np.sum([p.column("sum").to_numpy() for p in packs], axis=0))})]
+        words = np.concatenate([p.column("word").to_numpy() for p in packs])
+        states = np.stack([np.bincount(words, weights=np.concatenate([p.column(f"s{k}").to_numpy() for p in packs])) for k in range(STATES)], axis=1)
+        return [to_bytes({"word": p.column("word").combine_chunks(), "n": p.column("n").combine_chunks(), **_by_state(states[p.column("word").to_numpy()])}) for p in packs]
+
+    return look_up(reassemble(blocks, answers, buckets, count, "block long, packs array<struct<bucket: int, words: binary>>"), add)
+
+
+def _text_scores(tokens: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:
+    """log10 probability of each word sequence, all texts in step, longest first."""
     size = np.diff(first)
     order = np.argsort(-size, kind="stable")
     begin, size = first[:-1][order], size[order]
     scores, now = np.zeros(len(order)), None
     alive = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
     for t, n in enumerate(alive):
-        now = (model.start if now is None else now[:n] @ model.move) * model.emit[classes[begin[:n] + t]]
+        now = (model.start if now is None else now[:n] @ model.move) * model.emit[tokens[begin[:n] + t]]
         sums = now.sum(axis=1)
         now /= sums[:, None]
         scores[:n] += np.log10(sums)
@@ -146,7 +189,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
     texts all words are equally unknown and ``base_score`` is 0.
     """
     spark = docs.sparkSession
-    buckets = min(CLASSES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(SLOTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(F.coalesce(learn, F.lit(False)).alias("learned"), F.col(key).alias("key"), F.col(text).alias("body"))
 
     def split(column: pa.Array) -> tuple[np.ndarray, Words]:
@@ -162,39 +205,41 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
         counts = np.concatenate([p.column("n").to_numpy() for p in packs])
         distinct, which = np.unique(hashes, return_inverse=True)
         total = np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
-        known = total > 0
-        slot = (distinct[known] % np.uint64(CLASSES)).astype(np.int64)
-        summary = to_bytes({"slot": pa.array(np.arange(CLASSES)), "count": pa.array(np.bincount(slot, weights=total[known], minlength=CLASSES)),
-                            "distinct": pa.array(np.bincount(slot, minlength=CLASSES))})
-        back = np.split(total[which], np.cumsum([p.num_rows for p in packs])[:-1])
-        return [to_bytes({"n": pa.array(x)}) for x in back] + [summary]
+        states = _first_guess(distinct, total).astype(np.float32)
+        summary = to_bytes({"n": pa.array([total.sum()]), "distinct": pa.array([np.count_nonzero(total)]), **_by_state(states.sum(axis=0, dtype=float)[None])})
+        back = np.split(which, np.cumsum([p.num_rows for p in packs])[:-1])
+        return [to_bytes({"word": pa.array(x), "n": pa.array(total[x]), **_by_state(states[x])}) for x in back] + [summary]
 
     store = new_run_dir(spark, "word-model")
-    pack(rows, "body", ["learned", "key"], split, buckets, spell, CLASSES).write.option("compression", "none").parquet(f"{store}/blocks")
+    pack(rows, "body", ["learned", "key"], split, buckets, spell, SLOTS).write.option("compression", "none").parquet(f"{store}/blocks")
     blocks = spark.read.parquet(f"{store}/blocks")
     look_up(blocks, answer).write.option("compression", "none").parquet(f"{store}/counts")
     counts = spark.read.parquet(f"{store}/counts")
 
     texts = rows.where("learned").count()
-    by_class = np.zeros((2, CLASSES + 1))
+    n, v, state = texts, int(texts > 0), np.full(STATES, texts / STATES)
     for row in counts.where("block IS NULL").toLocalIterator():
         table = from_bytes(row.answer)
-        by_class[:, :CLASSES] += [table.column("count").to_numpy(), table.column("distinct").to_numpy()]
-    by_class[:, END] = texts, texts > 0
-    n, v = by_class.sum(axis=1)
-    model = _first_guess(by_class[0])
-    for _ in range(passes if texts else 0):
-        model, _ = _one_pass(blocks, model)
-    shared = spark.sparkContext.broadcast((model, np.log10(by_class.sum(axis=0) + 1)))
+        n, v, state = n + table.column("n")[0].as_py(), v + table.column("distinct")[0].as_py(), state + _matrix(table)[0]
+    stay = np.full((STATES, STATES), 0.1 / (STATES - 1))
+    np.fill_diagonal(stay, 0.9)
+    sums = Counts(np.full(STATES, texts / STATES), stay * max(n, 1), np.full(STATES, texts / STATES), state, n, v)
+    # dealt out once, so that only counts move between passes
+    dealt = blocks.select("block", "rows").repartition(buckets, "block").persist(StorageLevel.DISK_ONLY)
+    for turn in range(passes if texts else 0):
+        _one_pass(dealt, counts.where("block IS NOT NULL AND bucket >= 0"), sums, buckets).write.option("compression", "none").parquet(f"{store}/pass-{turn}")
+        counts = spark.read.parquet(f"{store}/pass-{turn}")
+        total = from_bytes(counts.where("block IS NULL AND bucket < 0").first().answer).column("sum").to_numpy()
+        start, move, end, state = np.split(total, np.cumsum([STATES, STATES * STATES, STATES]))
+        sums = Counts(start, move.reshape(STATES, STATES), end, state, n, v)
+    dealt.unpersist()
+    shared = spark.sparkContext.broadcast(sums)
     key_field = StructField(key, docs.schema[key].dataType)
     schema = StructType([key_field, StructField("learned", BooleanType()), StructField("n_tokens", LongType()), StructField("n_known", LongType()),
                          StructField("train_tokens", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())])
 
     def finish(block: Block, answers) -> pa.Table:
-        model, class_size = shared.value
-        count = np.zeros(len(block.hashes))
-        for numbers, data in answers.values():
-            count[numbers] = from_bytes(data).column("n").to_numpy()
+        _, count, states = _gather(block, answers)
         log = np.log10(count + 1)
         tokens, first = block.tokens, block.first
 
@@ -203,9 +248,9 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
 
         size = np.diff(first) + 1
         base = sums(log) + np.log10(texts + 1) - size * np.log10(n + v + 1)
-        score = _text_scores(*_with_ends(block), model) + sums(log - class_size[block.hashes])
+        score = _text_scores(*_with_ends(block), shared.value.model(states))
         known = np.rint(sums((count > 0).astype(float))).astype(np.int64) + (texts > 0)
         return pa.Table.from_arrays([block.kept.column(1), block.kept.column(0), pa.array(size), pa.array(known),
                                      pa.array(np.full(len(size), int(n))), pa.array(base), pa.array(score)], names=schema.fieldNames())
 
-    return reassemble(blocks, counts.where("block IS NOT NULL"), buckets, finish, schema)
+    return reassemble(blocks, counts.where("block IS NOT NULL AND bucket >= 0"), buckets, finish, schema)

@@ -58,6 +58,7 @@ class Block:
     counts: np.ndarray
     tokens: np.ndarray
     hashes: np.ndarray
+    id: int | None = None
 
     @property
     def first(self) -> np.ndarray:
@@ -164,6 +165,7 @@ def reassemble(packed: DataFrame, answers: DataFrame, buckets: int, finish: Call
         if left.num_rows != 1:
             raise ValueError("the texts changed between two readings; store them as a table first")
         block = unpack(left.column("rows")[0].as_py())
+        block.id = left.column("block")[0].as_py()
         bucket = block.hashes % buckets
         found = dict(zip(right.column("bucket").to_pylist(), right.column("answer").to_pylist()))
         if len(found) != len(np.unique(bucket)):

@@ -126,16 +126,16 @@ def test_word_counts_and_likelihood_of_a_single_state(docs, texts, monkeypatch):
 
 def test_text_score_is_the_sum_over_all_state_paths():
     rng = np.random.default_rng(2)
-    shape = markov.STATES, markov.CLASSES + 1
+    shape, end = (markov.STATES, 4097), 4096
     model = markov.Model(rng.dirichlet(np.ones(shape[0])), rng.dirichlet(np.ones(shape[0]), shape[0]), rng.dirichlet(np.ones(shape[1]), shape[0]).T)
-    classes, first = np.array([3, 9, markov.END, markov.END]), np.array([0, 3, 4])
+    tokens, first = np.array([3, 9, end, end]), np.array([0, 3, 4])
     paths = np.zeros(2)
     for a in range(shape[0]):
-        paths[1] += model.start[a] * model.emit[markov.END, a]
+        paths[1] += model.start[a] * model.emit[end, a]
         for b in range(shape[0]):
             for c in range(shape[0]):
-                paths[0] += (model.start[a] * model.emit[3, a] * model.move[a, b] * model.emit[9, b] * model.move[b, c] * model.emit[markov.END, c])
-    assert np.allclose(markov._text_scores(classes, first, model), np.log10(paths))
+                paths[0] += (model.start[a] * model.emit[3, a] * model.move[a, b] * model.emit[9, b] * model.move[b, c] * model.emit[end, c])
+    assert np.allclose(markov._text_scores(tokens, first, model), np.log10(paths))
 
 
 def test_training_tells_two_vocabularies_apart(spark):
@@ -145,6 +145,15 @@ def test_training_tells_two_vocabularies_apart(spark):
     assert scored.where("score > base_score + 3").count() == scored.count() == 40
 
 
+def test_each_word_of_a_large_vocabulary_has_states_of_its_own(spark):
+    rng = random.Random(7)
+    sides = [[f"{side}{i}" for i in range(6000)] for side in "ab"]
+    rows = [(i, " ".join(rng.choice(sides[i % 2]) for _ in range(100))) for i in range(3000)]
+    mixed = [(10000 + i, " ".join(rng.choice(sides[k % 2]) for k in range(100))) for i in range(40)]
+    gain = {r.doc_id: r.score - r.base_score for r in markov.score_texts(spark.createDataFrame(rows + mixed, "doc_id long, text string"), (F.col("doc_id") < 10000) & (F.col("doc_id") % 10 > 1)).where("NOT learned").collect()}
+    assert min(x for i, x in gain.items() if i < 10000) > 10 + max(x for i, x in gain.items() if i >= 10000)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     points = np.concatenate([rng.normal(size=(300, 6)), np.repeat(rng.normal(size=(1, 6)), 40, axis=0)])
