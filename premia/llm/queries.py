@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.llm import decontamination, language, markov, neardup, neighbours, repeats, tokenizer, warc
+from premia.llm import decontamination, language, markov, neardup, neighbours, repeats, search, tokenizer, warc
+from premia.llm import vector_codes as compression
+from premia.llm.stored import stored
 from premia.session import new_run_dir
 from premia.sources.tables import read_table
 
@@ -68,3 +72,18 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, searched among all."""
     return neighbours.nearest(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, what that loses, in all and by label, and a digest of the codebooks."""
+    found = compression.compress(read_table(spark, data_dir, "embeddings"), carry=["vec_id", "label"])
+    numbers = ",".join(str(x) for book in found.books for x in book.entries.ravel())
+    codes = stored(found.rows, "vector-codes")
+    rows, labels = codes.alias("r"), codes.groupBy("label").agg(F.sum("error").alias("label_error")).alias("l")
+    return rows.join(labels, F.col("r.label").eqNullSafe(F.col("l.label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents most like each item of the benchmark, by the words they share."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
