@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -104,6 +104,16 @@ def ensemble_prediction(trees: list[Tree]) -> Column:
     return predict(F.struct(*[F.col(n).cast("double").alias(n) for n in names]))
 
 
+@dataclass
+class Ensemble:
+    """A saved tree ensemble, used like a fitted MLlib model."""
+
+    trees: list[Tree]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("prediction", ensemble_prediction(self.trees))
+
+
 def _active_session():
     from pyspark.sql import SparkSession
     return SparkSession.getActiveSession()
@@ -192,18 +202,6 @@ def tree_estimator(kind: str, params: dict, checkpoint_interval: int = 10):
                                      featureSubsetStrategy="all", maxBins=256,
                                      seed=int(params.get("random_state", 42)),
                                      checkpointInterval=checkpoint_interval)
-    if kind == "xgboost":
-        # MLlib weights every tree after the first by stepSize and fits to twice
-        # the residual, so the configured rate is halved.
-        return GBTRegressor(featuresCol="features", labelCol="label",
-                            maxIter=int(params.get("n_estimators", 300)),
-                            stepSize=float(params.get("learning_rate", 0.05)) / 2,
-                            maxDepth=int(params.get("max_depth", 6)),
-                            subsamplingRate=float(params.get("subsample", 0.8)),
-                            featureSubsetStrategy=str(params.get("colsample_bytree", 0.8)),
-                            minInstancesPerNode=int(params.get("min_child_weight", 3)),
-                            maxBins=256, seed=int(params.get("random_state", 42)),
-                            checkpointInterval=checkpoint_interval, lossType="squared")
     raise ValueError(kind)
 
 

@@ -12,6 +12,8 @@ from premia.functions.columns import missing
 from premia.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
+#: Values that a quantile sketch keeps on its top level: ranks are right to about 0.1%.
+SKETCH_SIZE = 4096
 
 
 def _stats_aggs(df: DataFrame, cols: list[str]):
@@ -64,6 +66,37 @@ def approx_profile(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> Da
     return wide.select(F.inline(F.array(*rows)))
 
 
+def sketches(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
+    """(by..., c0, c1, ...): for each column its moments, ends and a quantile sketch, all of which merge."""
+    stats = []
+    for i, c in enumerate(cols):
+        x = F.when(~missing(df, c), F.col(c).cast("double"))
+        stats.append(F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("spread"), F.min(x).alias("min"),
+                              F.max(x).alias("max"), F.kll_sketch_agg_double(x, SKETCH_SIZE).alias("sketch")).alias(f"c{i}"))
+    return df.groupBy(*by).agg(*stats, F.count(F.lit(1)).alias("rows"))
+
+
+def merged_profiles(parts: DataFrame, members: DataFrame, cols: list[str], part: str, whole: str) -> DataFrame:
+    """Profiles of tables made up of parts: (whole, feature, ...), from the ``sketches`` of the parts.
+
+    ``members`` says which ``part`` belongs to which ``whole``.  Quartiles are values of the column within about 0.1%
+    of their rank; the rest is exact.  The rows of the parts are not read again.
+    """
+    long = parts.select(part, "rows", F.posexplode(F.array(*[F.col(f"c{i}") for i in range(len(cols))])).alias("at", "s"))
+    joined = members.join(long, part).select(whole, "rows", F.col("at"), "s.*")
+    n, mean = F.sum("n"), F.sum(F.col("n") * F.col("mean")) / F.sum("n")
+    merged = joined.groupBy(whole, "at").agg(n.alias("count"), mean.alias("mean"), F.sum(F.col("n") * F.col("spread")).alias("within"),
+                                             F.collect_list(F.struct("n", F.col("mean").alias("m"))).alias("means"), F.min("min").alias("min"),
+                                             F.max("max").alias("max"), F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("rows").alias("rows"))
+    between = F.aggregate("means", F.lit(0.0), lambda a, x: a + F.coalesce(x["n"] * (x["m"] - F.col("mean")) ** 2, F.lit(0.0)))
+    variance = F.when(F.col("count") > 1, (F.col("within") + between) / (F.col("count") - 1))
+    quartiles = [F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(c) for p, c in zip(QUARTILES, ("p25", "p50", "p75"))]
+    features = merged.select(whole, F.element_at(F.array(*map(F.lit, cols)), F.col("at") + 1).alias("feature"), "mean", variance.alias("variance"),
+                             F.sqrt(variance).alias("std"), "min", "max", *quartiles, "count")
+    total = merged.where("at = 0").select(whole, F.lit("_meta").alias("feature"), F.col("rows").alias("count"))
+    return features.unionByName(total, allowMissingColumns=True)
+
+
 def profile_record(profile: DataFrame, source: str, computed_at: dt.datetime) -> DataFrame:
     """The profile with the time it was computed and the source it describes."""
     return profile.withColumn("computed_at", F.lit(computed_at)).withColumn("source", F.lit(source))

@@ -26,7 +26,7 @@ def split_key(id_col: str, seed: int, salt: str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:{salt}:"), F.col(id_col).cast("string")))
 
 
-def _cut(keys: DataFrame, id_col: str, m: int):
+def nth_key(keys: DataFrame, id_col: str, m: int):
     """The m-th smallest (key, id) pair, 1-based, of a (key, id) frame."""
     prefix = ""
     before = 0
@@ -65,7 +65,7 @@ def seeded_holdout(df: DataFrame, id_col: str, fraction: float = 0.2, seed: int
         return df.withColumn(flag, F.lit(False))
     if m >= n:
         return df.withColumn(flag, F.lit(True))
-    key, ident = _cut(keyed.select(F.col("__key").alias("key"), id_col), id_col, m)
+    key, ident = nth_key(keyed.select(F.col("__key").alias("key"), id_col), id_col, m)
     k = F.col("__key")
     held = (k < F.lit(key)) | ((k == F.lit(key)) & (F.col(id_col) <= F.lit(ident)))
     return keyed.withColumn(flag, held).drop("__key")

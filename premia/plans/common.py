@@ -50,6 +50,12 @@ def training_batch(spark: SparkSession, data_dir: str, batch: str = "initial") -
     return ingest(tables.applicants(spark, data_dir, batch=batch))
 
 
+def encoded_copy(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The encoded training batch written to ``path`` and read back, for jobs that read it many times."""
+    training_batch(spark, data_dir).encoded.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def encode_raw(df: DataFrame, spec: TableSpec = APPLICANTS) -> DataFrame:
     """Encode without validating or capping; NaN becomes null so it cannot reach a model."""
     clean = df.select(*[nan_to_null(df, c).alias(c) if c in spec.column_names else F.col(c) for c in df.columns])

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.operators import explain, models, profile, scaling, splits
+from premia.operators import boosting, explain, models, profile, scaling, splits
 from premia.plans.common import (FEATURES, clean_batch, encode_raw, ingest, linear_prediction_strict, predictor,
                                  run_of, all_runs, start, training_batch)
 from premia.plans.drift import encode_keep
@@ -37,16 +37,27 @@ def _prepared(spark, data_dir):
     return split_and_scale(training_batch(spark, data_dir).encoded)
 
 
-def _fit(spark, split, scaler, kind, out_dir, params=None):
-    params = KIND_PARAMS[kind] if params is None else params
-    train = split.where(F.col("split") == "train").drop("split")
-    model = models.fit_model(train, FEATURES, "charges", kind, params, scaler)
+def save_fit(train: DataFrame, scaler: dict, kind: str, out_dir: str, params: dict | None = None):
+    """A model of any kind, fitted on ``train`` and saved with its scaler; it scores unscaled rows.
+
+    A boosted fit that was stopped goes on where it was when called again with the same ``out_dir``.
+    """
+    params = KIND_PARAMS[kind] | (params or {})
     path = os.path.join(out_dir, "model", kind)
-    model.write().save(path)
-    scaling.scaler_table(spark, scaler).write.mode("errorifexists").parquet(os.path.join(out_dir, "scaler", kind))
+    if kind == "xgboost":
+        nodes = boosting.fit(train, FEATURES, "charges", "record_id", boosting.Settings.of(params), path)
+        model = models.Ensemble(models.load_ensemble(nodes, "model"))
+    else:
+        model = models.fit_model(train, FEATURES, "charges", kind, params, scaler)
+        model.write().save(path)
+    scaling.scaler_table(train.sparkSession, scaler).write.mode("errorifexists").parquet(os.path.join(out_dir, "scaler", kind))
     return model
 
 
+def _fit(spark, split, scaler, kind, out_dir, params=None):
+    return save_fit(split.where(F.col("split") == "train").drop("split"), scaler, kind, out_dir, params)
+
+
 def _weights_frame(spark, model):
     w = models.fitted_weights(model, FEATURES)
     return spark.createDataFrame(list(w.items()), "term string, weight double")
@@ -95,8 +106,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (300 rounds, rate 0.05, depth 6, row and column sampling); test predictions.
 
-    Lineage is cut every 10 rounds with RDD checkpoints in the shared
-    checkpoint folder.
+    What the trees leave over is saved every few rounds, so that a stopped fit can go on.
     """
     return _fit_tree_kind(spark, data_dir, "xgboost")
 
@@ -163,7 +173,7 @@ def _score_runs(spark, data_dir, rows: DataFrame, runs: list[dict]) -> DataFrame
     return wide.select("charges", F.inline(cells))
 
 
-def _ranked(metrics: DataFrame, order_cols) -> DataFrame:
+def ranked(metrics: DataFrame, order_cols) -> DataFrame:
     # ranking the per-model result (one row per model), not the data
     w = Window.partitionBy(F.lit(1)).orderBy(*order_cols)
     return metrics.withColumn("rank", F.row_number().over(w))
@@ -175,7 +185,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = clean_batch(tables.applicants(spark, data_dir, batch=NEW_BATCH))
     long = _score_runs(spark, data_dir, rows, all_runs(spark, data_dir))
     m = models.regression_metrics(long, "charges", "prediction", by=["run_id", "model_version"])
-    r = _ranked(m, ["rmse", "model_version"])
+    r = ranked(m, ["rmse", "model_version"])
     return r.select("run_id", "model_version", "rmse", "mae", "r2", "rank", (F.col("rank") == 1).alias("best"))
 
 
@@ -187,7 +197,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     test = split.where(F.col("split") == "test")
     long = _score_runs(spark, data_dir, test, all_runs(spark, data_dir))
     m = models.regression_metrics(long, "charges", "prediction", by=["run_id", "model_version", "kind"])
-    r = _ranked(m, ["rmse", "model_version"]).select("run_id", "model_version", "kind", "rmse", "rank",
+    r = ranked(m, ["rmse", "model_version"]).select("run_id", "model_version", "kind", "rmse", "rank",
                                                      (F.col("rank") == 1).alias("chosen"))
     reports.write_report(r, os.path.join(out_dir, "ranking"))
     back = spark.read.schema("run_id string, model_version string, kind string, rmse double, rank int, chosen boolean").json(
@@ -236,7 +246,7 @@ def train_all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     m = spark.createDataFrame([(p["kind"], p["rmse"], p["mae"], p["r2"]) for p in parts],
                               "kind string, rmse double, mae double, r2 double")
     reports.write_report(m, os.path.join(out_dir, "metrics"))
-    return _ranked(m, ["rmse", "kind"])
+    return ranked(m, ["rmse", "kind"])
 
 
 def train_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from premia.operators import cleaning, encoding, profile, scaling, splits, validation
 from premia.plans.common import FEATURES, encode_raw, ingest, start, training_batch
-from premia.session import new_run_dir
+from premia.session import exists, new_run_dir
 from premia.sources import tables
 from premia.spec import APPLICANTS, CAPPED, IQR_K
 
@@ -211,7 +211,7 @@ def raw_holdout_split_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or new_run_dir(spark, "raw_holdout_split")
     sides = {s: os.path.join(out_dir, s) for s in ("initial", "holdout")}
     for p in sides.values():
-        if _exists(spark, p):
+        if exists(spark, p):
             raise FileExistsError(f"split output {p} already exists")
     path = tables.table_path(data_dir, "applicant_records")
     # a declared schema would read an absent column as nulls
@@ -237,12 +237,6 @@ def raw_holdout_split_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     ).select("record_id", "side", *APPLICANTS.column_names)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ingest_training_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           batch: str = "initial") -> DataFrame:
     """Validate, quarantine refused rows, cap at IQR fences, encode and profile the training batch.
