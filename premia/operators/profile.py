@@ -37,6 +37,12 @@ def _profile_rows(cols, quantile_cols):
     return rows
 
 
+def _total_row():
+    """The row '_meta' of a profile: the number of all rows."""
+    empty = [F.lit(None).cast("double").alias(n) for n in ("mean", "variance", "std", "min", "max", "p25", "p50", "p75")]
+    return F.struct(F.lit("_meta").alias("feature"), *empty, F.col("rows__").cast("bigint").alias("count"))
+
+
 def baseline_profile(df: DataFrame, cols: list[str], meta: bool = True) -> DataFrame:
     """(feature, mean, variance, std, min, max, p25, p50, p75, count) with divisor n-1.
 
@@ -48,22 +54,19 @@ def baseline_profile(df: DataFrame, cols: list[str], meta: bool = True) -> DataF
     wide = df.agg(*_stats_aggs(df, cols), F.count(F.lit(1)).alias("rows__"))
     rows = _profile_rows(cols, lambda i, c, p: F.lit(qs[c]["q"][p]))
     if meta:
-        rows.append(F.struct(F.lit("_meta").alias("feature"),
-                             *[F.lit(None).cast("double").alias(n) for n in
-                               ("mean", "variance", "std", "min", "max", "p25", "p50", "p75")],
-                             F.col("rows__").cast("bigint").alias("count")))
+        rows.append(_total_row())
     return wide.select(F.inline(F.array(*rows)))
 
 
 def approx_profile(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> DataFrame:
-    """The profile with ``percentile_approx`` quartiles (rank error at most n/accuracy); one pass."""
-    aggs = _stats_aggs(df, cols)
+    """The profile with ``percentile_approx`` quartiles (rank error at most n/accuracy) and the ``_meta`` row; one pass."""
+    aggs = [*_stats_aggs(df, cols), F.count(F.lit(1)).alias("rows__")]
     for i, c in enumerate(cols):
         x = F.when(~missing(df, c), F.col(c).cast("double"))
         aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q{i}"))
     wide = df.agg(*aggs)
     rows = _profile_rows(cols, lambda i, c, p: F.col(f"q{i}")[QUARTILES.index(p)])
-    return wide.select(F.inline(F.array(*rows)))
+    return wide.select(F.inline(F.array(*rows, _total_row())))
 
 
 def sketches(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:

@@ -27,6 +27,16 @@ def rejection_reasons(df: DataFrame, spec: TableSpec = APPLICANTS) -> Column:
     return errors_array(checks)
 
 
+def checked_records(raw: DataFrame, path: str) -> DataFrame:
+    """Raw rows with the ``reasons`` to refuse them, written to ``path`` and read back; those ``refused`` lie apart.
+
+    All later steps start from this copy, so the source is read, and its repeated rows removed, once.
+    """
+    flagged = raw.withColumn("reasons", rejection_reasons(raw)).withColumn("refused", F.size("reasons") > 0)
+    flagged.write.partitionBy("refused").parquet(path)
+    return raw.sparkSession.read.schema(flagged.schema).parquet(path)
+
+
 @dataclass
 class Ingested:
     raw: DataFrame

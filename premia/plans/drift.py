@@ -196,22 +196,23 @@ def retrain_over_batches(spark: SparkSession, data_dir: str, out_dir: str | None
     return reports.read_report(spark, os.path.join(out_dir, "decisions"), schema)
 
 
+REPORT_SCHEMA = "feature string, psi double, drifted boolean, n_out_of_range bigint, psi_map map<string,double>"
+
+
 def report_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The drift report written as JSON and reloaded with a declared schema, unchanged.
 
-    A second report holds the per-feature scores as one map keyed 'psi_map'.
+    A row for each feature, and one named 'psi_map' with the scores of all features as one map.
     """
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "reports")
-    rep = drift_report(spark, data_dir).select("feature", "psi", F.col("drifted_feature").alias("drifted"),
-                                                 "n_out_of_range")
     path = os.path.join(out_dir, "drift")
-    reports.write_report(rep, path)
-    schema = "feature string, psi double, drifted boolean, n_out_of_range bigint"
-    back = reports.read_report(spark, path, schema)
-    scores = back.agg(F.map_from_entries(F.collect_list(F.struct("feature", "psi"))).alias("scores"))
-    reports.write_report(scores.select(F.lit("psi_map").alias("key"), "scores"), os.path.join(out_dir, "psi_map"))
-    return back
+    reports.write_report(drift_report(spark, data_dir).select("feature", "psi", F.col("drifted_feature").alias("drifted"), "n_out_of_range"), path)
+    back = reports.read_report(spark, path, REPORT_SCHEMA)
+    # one entry for each feature
+    scores = back.agg(F.lit("psi_map").alias("feature"), F.map_from_entries(F.collect_list(F.struct("feature", "psi"))).alias("psi_map"))
+    reports.write_report(scores, os.path.join(out_dir, "scores"))
+    return back.unionByName(reports.read_report(spark, os.path.join(out_dir, "scores"), REPORT_SCHEMA))
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

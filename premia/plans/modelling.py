@@ -8,13 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.operators import boosting, explain, models, profile, scaling, splits
-from premia.plans.common import (FEATURES, clean_batch, encode_raw, ingest, linear_prediction_strict, predictor,
+from premia.operators import boosting, explain, models, moments, profile, scaling, splits
+from premia.plans.common import (FEATURES, clean_batch, encode_raw, linear_prediction_strict, predictor,
                                  run_of, all_runs, start, training_batch)
 from premia.plans.drift import encode_keep
-from premia.plans.preparation import SEED, split_and_scale, with_split
+from premia.plans.preparation import (HOLDOUT, SEED, TEST_SIZE, raw_holdout_split_job, split_and_scale, with_split,
+                                      write_ingested, write_scaled)
 from premia.session import new_run_dir
 from premia.sources import reports, tables
+from premia.sources.ledger import Ledger
 from premia.spec import APPLICANTS
 
 # Configured hyper-parameters of each model kind.
@@ -249,26 +251,42 @@ def train_all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked(m, ["rmse", "kind"])
 
 
-def train_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw batch to evaluated model: holdout split, ingest, split and scale, fit lasso, measure."""
-    from premia.plans.preparation import raw_holdout_split_job
+METRICS = "rows_train bigint, rows_test bigint, rmse double, mae double, r2 double"
+
+
+def train_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw batch to evaluated model: holdout split, ingest, split and scale, fit lasso, measure.
+
+    Each stage is written and entered in a ledger under the fingerprint of the raw rows and its parameters.  A call
+    with the ``out_dir`` of a run that was stopped goes on after the last finished stage; changed rows start anew.
+    """
     start(spark)
-    out_dir = new_run_dir(spark, "train_from_raw")
-    sides = raw_holdout_split_job(spark, data_dir, out_dir=os.path.join(out_dir, "split"))
-    initial = sides.where(F.col("side") == "initial").drop("side")
-    ing = ingest(initial)
-    ing.encoded.write.parquet(os.path.join(out_dir, "encoded"))
-    enc = spark.read.parquet(os.path.join(out_dir, "encoded"))
-    split, scaler = split_and_scale(enc)
-    model = _fit(spark, split, scaler, ACTIVE_KIND, out_dir)
-    test = split.where(F.col("split") == "test").drop("split")
-    m = models.regression_metrics(model.transform(test), "charges", "prediction")
-    n_train = split.where(F.col("split") == "train").count()
-    out = m.select(F.lit(n_train).cast("bigint").alias("rows_train"), F.col("rows").alias("rows_test"),
-                   "rmse", "mae", "r2")
-    reports.write_report(out, os.path.join(out_dir, "metrics"))
-    return spark.read.schema("rows_train bigint, rows_test bigint, rmse double, mae double, r2 double").json(
-        os.path.join(out_dir, "metrics"))
+    ledger = Ledger(spark, out_dir or new_run_dir(spark, "train_from_raw"))
+    raw = tables.applicants(spark, data_dir, batch="initial")
+    data = profile.dataset_fingerprint(raw, ["record_id", *APPLICANTS.column_names]).first()
+    about = f"{data['rows']} rows {data['digest_sum']}"
+    parts = ledger.run(f"holdout {HOLDOUT} seed {SEED} of {about}", lambda to: raw_holdout_split_job(spark, data_dir, to))
+    source = os.path.join(parts, "initial")
+    ingested = ledger.run(f"ingest of {about}", lambda to: write_ingested(spark.read.parquet(source), to, source))
+    prepared = ledger.run(f"scale {TEST_SIZE} seed {SEED} of {about}", lambda to: write_scaled(spark.read.parquet(os.path.join(ingested, "encoded")), to))
+    rows = spark.read.parquet(os.path.join(prepared, "scaled"))
+
+    def fit(to: str) -> None:
+        sums = moments.moments(rows.where("split = 'train'"), FEATURES, "charges")[()]
+        weights = moments.fit_linear(sums, FEATURES, ACTIVE_KIND, KIND_PARAMS[ACTIVE_KIND]["alpha"]).unscaled()
+        spark.createDataFrame(list(weights.items()), "term string, weight double").write.parquet(os.path.join(to, "weights"))
+        spark.read.parquet(os.path.join(prepared, "scaler")).write.parquet(os.path.join(to, "scaler"))
+
+    model = ledger.run(f"fit {ACTIVE_KIND} {KIND_PARAMS[ACTIVE_KIND]} of {about}", fit)
+
+    def measure(to: str) -> None:
+        weights = {r.term: r.weight for r in spark.read.parquet(os.path.join(model, "weights")).collect()}
+        test = rows.where("split = 'test'").withColumn("prediction", models.linear_prediction(weights))
+        n = rows.where("split = 'train'").count()
+        found = models.regression_metrics(test, "charges", "prediction")
+        reports.write_report(found.select(F.lit(n).alias("rows_train"), F.col("rows").alias("rows_test"), "rmse", "mae", "r2"), os.path.join(to, "metrics"))
+
+    return reports.read_report(spark, os.path.join(ledger.run(f"measure {ACTIVE_KIND} {KIND_PARAMS[ACTIVE_KIND]} of {about}", measure), "metrics"), METRICS)
 
 
 def retrain_from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def feedback_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregate of flags.
     """
     start(spark)
-    preds = _predictions(spark, data_dir).select(F.col("request_id").alias("id")).distinct().withColumn("p", F.lit(True))
+    preds = _predictions(spark, data_dir).select(F.col("request_id").alias("id")).where("id IS NOT NULL").distinct().withColumn("p", F.lit(True))
     fb = (tables.read_table(spark, data_dir, "feedback_submissions").where(F.col("prediction_id").isNotNull())
           .select(F.col("prediction_id").alias("id")).distinct().withColumn("f", F.lit(True)))
     j = preds.join(fb, "id", "full_outer")
@@ -307,7 +307,7 @@ FEEDBACK_ERROR_TREND_SQL = f"""SELECT CAST(date_trunc('week', timezone('UTC', su
   sqrt(avg((actual_charge - predicted_charge) ^ 2)) AS rmse, avg(abs(actual_charge - predicted_charge)) AS mae,
   avg(actual_charge - predicted_charge) AS bias FROM {_VALID_FEEDBACK} GROUP BY ALL"""
 
-FEEDBACK_MATCH_RATE_SQL = f"""WITH p AS (SELECT DISTINCT request_id AS id FROM {_PRED}),
+FEEDBACK_MATCH_RATE_SQL = f"""WITH p AS (SELECT DISTINCT request_id AS id FROM {_PRED} WHERE request_id IS NOT NULL),
 f AS (SELECT DISTINCT prediction_id AS id FROM feedback_submissions WHERE prediction_id IS NOT NULL)
 SELECT (SELECT count(*) FROM p) AS predictions, (SELECT count(*) FROM p SEMI JOIN f USING (id)) AS with_feedback,
   (SELECT count(*) FROM f) AS feedback_ids, (SELECT count(*) FROM f ANTI JOIN p USING (id)) AS orphan_ids,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.operators import cleaning, encoding, profile, scaling, splits, validation
-from premia.plans.common import FEATURES, encode_raw, ingest, start, training_batch
+from premia.plans.common import FEATURES, checked_records, encode_raw, start, training_batch
 from premia.session import exists, new_run_dir
 from premia.sources import tables
 from premia.spec import APPLICANTS, CAPPED, IQR_K
@@ -192,13 +193,18 @@ def prepare_train_test(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Split 80/20, fit the scaler on train, scale both parts; writes the tables and the scaler."""
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "prepare_train_test")
-    split, stats = split_and_scale(encoded_training(spark, data_dir))
+    return write_scaled(encoded_training(spark, data_dir), out_dir)
+
+
+def write_scaled(encoded: DataFrame, out_dir: str) -> DataFrame:
+    """Split encoded rows and standardise both parts by the train part; below ``out_dir``: ``scaled`` and ``scaler``."""
+    spark = encoded.sparkSession
+    split, stats = split_and_scale(encoded)
     scaled = scaling.scaler_apply(split, stats).select("record_id", "split", *FEATURES, "charges")
     scaled.write.mode("errorifexists").partitionBy("split").parquet(os.path.join(out_dir, "scaled"))
     scaling.scaler_table(spark, stats).write.mode("errorifexists").parquet(os.path.join(out_dir, "scaler"))
     split.unpersist()
-    back = spark.read.parquet(os.path.join(out_dir, "scaled"))
-    return back.select("record_id", "split", *FEATURES, "charges")
+    return spark.read.parquet(os.path.join(out_dir, "scaled")).select("record_id", "split", *FEATURES, "charges")
 
 
 def raw_holdout_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -241,20 +247,29 @@ def ingest_training_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
                           batch: str = "initial") -> DataFrame:
     """Validate, quarantine refused rows, cap at IQR fences, encode and profile the training batch.
 
-    Writes the validation report, the quarantined rows with their reasons,
-    the fences, the encoded table and its baseline profile; returns the
-    encoded table as written.
+    Writes the validation report, the refused rows with their reasons, the
+    fences, the encoded table and its baseline profile with time and source;
+    returns the encoded table as written.
     """
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "ingest")
-    raw = tables.applicants(spark, data_dir, batch=batch)
-    validation.validate_table(raw).write.mode("errorifexists").json(os.path.join(out_dir, "validation"))
-    ing = ingest(raw)
-    ing.rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    cleaning.fences_table(ing.accepted, ing.fences).write.mode("errorifexists").json(os.path.join(out_dir, "fences"))
-    ing.encoded.write.mode("errorifexists").parquet(os.path.join(out_dir, "encoded"))
-    enc = spark.read.parquet(os.path.join(out_dir, "encoded"))
-    profile.baseline_profile(enc, [*FEATURES, APPLICANTS.label]).write.mode("errorifexists").json(os.path.join(out_dir, "profile"))
+    return write_ingested(tables.applicants(spark, data_dir, batch=batch), out_dir, tables.table_path(data_dir, "applicant_records"))
+
+
+def write_ingested(raw: DataFrame, out_dir: str, source: str) -> DataFrame:
+    """Raw rows checked, capped, encoded and profiled; ``source`` is named in the profile.
+
+    Below ``out_dir``: ``records`` with the refused rows apart, ``validation``, ``fences``, ``encoded`` and ``profile``.
+    """
+    kept = checked_records(raw, os.path.join(out_dir, "records"))
+    validation.validate_table(kept.drop("reasons", "refused")).write.mode("errorifexists").json(os.path.join(out_dir, "validation"))
+    accepted = kept.where("NOT refused").drop("reasons", "refused")
+    fences = cleaning.fit_fences(accepted, list(CAPPED), IQR_K)
+    cleaning.fences_table(accepted, fences).write.mode("errorifexists").json(os.path.join(out_dir, "fences"))
+    encoding.encode(cleaning.iqr_cap(accepted, fences), APPLICANTS).write.mode("errorifexists").parquet(os.path.join(out_dir, "encoded"))
+    enc = raw.sparkSession.read.parquet(os.path.join(out_dir, "encoded"))
+    found = profile.baseline_profile(enc, [*FEATURES, APPLICANTS.label])
+    profile.profile_record(found, source, dt.datetime.now(dt.timezone.utc)).write.mode("errorifexists").json(os.path.join(out_dir, "profile"))
     return enc
 
 

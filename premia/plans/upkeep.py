@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from premia.operators import cleaning, models, profile, splits
 from premia.operators import drift as drift_ops
 from premia.operators.moments import LinearFit, Moments, add_up, fit_linear, moments
-from premia.plans.common import FEATURES, rejection_reasons, start
+from premia.plans.common import FEATURES, checked_records, start
 from premia.plans.drift import DEGRADATION_PCT, PSI_THRESHOLD, encode_keep
 from premia.plans.preparation import SEED, TEST_SIZE
 from premia.session import new_run_dir
@@ -34,11 +34,7 @@ def batch_history(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Dat
     their reasons.  Encoded rows also have the ``key`` of their split and its first two digits as ``slice``; files are
     sorted by it, so that a slice can be read alone.
     """
-    raw = tables.applicants(spark, data_dir)
-    flagged = raw.withColumn("reasons", rejection_reasons(raw)).withColumn("refused", F.size("reasons") > 0)
-    records = os.path.join(out_dir, "records")
-    flagged.write.partitionBy("refused").parquet(records)
-    kept = spark.read.schema(flagged.schema).parquet(records)
+    kept = checked_records(tables.applicants(spark, data_dir), os.path.join(out_dir, "records"))
     names = sorted(r.batch for r in kept.select("batch").distinct().collect())
     accepted = kept.where("NOT refused").drop("reasons", "refused")
     fences = cleaning.fit_fences(accepted.where(F.col("batch") == FIRST), list(CAPPED), IQR_K)

@@ -16,7 +16,7 @@ from premia.plans.explanations import background
 from premia.session import new_run_dir
 from premia.sources import tables
 from premia.spec import APPLICANTS
-from premia.streaming.logs import batch_path, distinct_log, drain, folder_stream, log_stream
+from premia.streaming.logs import batch_path, drain, each_row_once, folder_stream, log_stream
 
 SERVED_VERSION = "3"
 LATENCY_BUDGET_MS = 200.0
@@ -75,8 +75,8 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "score_stream")
     registry = os.path.join(out_dir, "registry")
     publish_linear_model(spark, data_dir, SERVED_VERSION, registry)
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
-    drain(stream.writeStream.foreachBatch(_score_batch_writer(out_dir, registry)), os.path.join(out_dir, "_checkpoint"))
+    stream = log_stream(spark, data_dir, "quote_requests")
+    drain(each_row_once(stream, ["request_id"], "received_at", out_dir, _score_batch_writer(out_dir, registry)), os.path.join(out_dir, "_checkpoint"))
     return spark.read.schema(OUTCOME_SCHEMA).parquet(os.path.join(out_dir, "outcomes"))
 
 
@@ -87,15 +87,18 @@ def request_attributions_stream(spark: SparkSession, data_dir: str, out_dir: str
     run = run_of(spark, data_dir, version=SERVED_VERSION)
     w = models.linear_weights(tables.read_table(spark, data_dir, "linear_weights"), run["run_id"])
     means = background(spark, data_dir).agg(*[F.avg(f).alias(f) for f in FEATURES]).first().asDict()
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
-    feats = encoding.featurize(validation.validate_requests(stream))
     shap = [F.lit(w.get(f, 0.0)) * (F.col(f) - F.lit(means[f])) for f in FEATURES]
-    out = feats.select("request_id", models.linear_prediction(w).alias("prediction"),
-                       F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]), F.array(*shap)).alias("attributions"))
     sink = os.path.join(out_dir, "attributions")
-    drain(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
-          os.path.join(out_dir, "_checkpoint"))
-    return spark.read.parquet(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        feats = encoding.featurize(validation.validate_requests(batch))
+        out = feats.select("request_id", models.linear_prediction(w).alias("prediction"),
+                           F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]), F.array(*shap)).alias("attributions"))
+        out.write.mode("overwrite").parquet(batch_path(sink, batch_id))
+
+    stream = log_stream(spark, data_dir, "quote_requests")
+    drain(each_row_once(stream, ["request_id"], "received_at", out_dir, write), os.path.join(out_dir, "_checkpoint"))
+    return spark.read.parquet(sink).drop("batch")
 
 
 def feedback_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,18 +107,16 @@ def feedback_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "feedback_log")
     stream = log_stream(spark, data_dir, "feedback_submissions")
     cols = ["prediction_id", "submitted_at", "actual_charge", "predicted_charge", "input_features"]
-    checked = validation.validate_feedback(distinct_log(stream, cols))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
+        b = validation.validate_feedback(batch)
         (b.where("valid").select("submitted_at", "prediction_id", "actual_charge", "predicted_charge",
                                  F.abs(F.col("actual_charge") - F.col("predicted_charge")).alias("error"),
                                  "input_features")
          .write.mode("overwrite").parquet(batch_path(os.path.join(out_dir, "log"), batch_id)))
         b.where("NOT valid").write.mode("overwrite").parquet(batch_path(os.path.join(out_dir, "quarantine"), batch_id))
-        b.unpersist()
 
-    drain(checked.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
+    drain(each_row_once(stream, cols, "submitted_at", out_dir, write), os.path.join(out_dir, "_checkpoint"))
     return spark.read.parquet(os.path.join(out_dir, "log")).drop("batch")
 
 
@@ -123,10 +124,13 @@ def request_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One row per request id from the request log stream; late rows included."""
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "request_dedup")
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
     sink = os.path.join(out_dir, "requests")
-    drain(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
-          os.path.join(out_dir, "_checkpoint"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_path(sink, batch_id))
+
+    stream = log_stream(spark, data_dir, "quote_requests")
+    drain(each_row_once(stream, ["request_id"], "received_at", out_dir, write), os.path.join(out_dir, "_checkpoint"))
     return spark.read.parquet(sink).select("request_id", "received_at", "logged_at", "client_id", "user_agent", "body")
 
 
@@ -135,28 +139,28 @@ def _hourly_counters(events: DataFrame) -> DataFrame:
     return events.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count_if(k.isin("prediction", "error")).alias("requests"), F.count_if(k == "error").alias("failures"),
         F.count_if(k == "feedback").alias("feedback"),
-        F.avg(F.when(k == "prediction", F.col("latency_ms"))).alias("mean_latency_ms"))
+        F.sum(F.when(k == "prediction", F.col("latency_ms"))).alias("latency_ms"),
+        F.count(F.when(k == "prediction", F.col("latency_ms"))).alias("timed"))
 
 
 def service_monitoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly service counters and the latency check from the serving log stream.
 
-    A stateful aggregation in complete mode: every hour is final over all
-    rows seen, late rows included, and the state lives in the checkpoint.
+    Each micro-batch adds its own counts; those of an hour are added up when they are read, late rows included.
     """
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "service_monitoring")
-    stream = distinct_log(log_stream(spark, data_dir, "service_events"), ["event_id"])
     sink = os.path.join(out_dir, "hourly")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        _hourly_counters(batch).write.mode("overwrite").parquet(batch_path(sink, batch_id))
 
-    drain(_hourly_counters(stream).writeStream.outputMode("complete").foreachBatch(write),
-          os.path.join(out_dir, "_checkpoint"))
-    h = spark.read.parquet(sink)
-    return h.select("hour", "requests", "failures", "feedback", "mean_latency_ms",
-                    (F.col("mean_latency_ms") > LATENCY_BUDGET_MS).alias("latency_breach"))
+    stream = log_stream(spark, data_dir, "service_events")
+    drain(each_row_once(stream, ["event_id"], "ts", out_dir, write), os.path.join(out_dir, "_checkpoint"))
+    counts = ["requests", "failures", "feedback"]
+    h = spark.read.parquet(sink).groupBy("hour").agg(*[F.sum(c).alias(c) for c in counts],
+                                                     F.try_divide(F.sum("latency_ms"), F.sum("timed")).alias("mean_latency_ms"))
+    return h.select("hour", *counts, "mean_latency_ms", (F.col("mean_latency_ms") > LATENCY_BUDGET_MS).alias("latency_breach"))
 
 
 def windowed_counters_with_watermark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -184,26 +188,24 @@ def windowed_counters_with_watermark(spark: SparkSession, data_dir: str, out_dir
 def drift_by_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-day PSI of each request feature against the training histogram, from the request stream.
 
-    The stream keeps per (day, feature, bin) counts as aggregation state in
-    its checkpoint (complete mode, so late rows count in their own day);
-    PSI is computed from the current counts table.
+    Each micro-batch adds its counts by day, feature and bin, late rows in their own day; the index is computed
+    from the sums.
     """
     start(spark)
     out_dir = out_dir or new_run_dir(spark, "drift_by_window")
     ref = training_batch(spark, data_dir).encoded
     bins = drift_ops.fit_bins(ref, FEATURES)
     ref_counts = drift_ops.reference_counts(ref, bins)
-    stream = distinct_log(log_stream(spark, data_dir, "quote_requests"), ["request_id"])
-    v = validation.validate_requests(stream).where("valid").withColumn("day", F.to_date("received_at"))
-    enc = v.select("day", "request_id", *_feature_cols())
-    counts = drift_ops.bin_counts(enc, bins, group_by=["day"])
     sink = os.path.join(out_dir, "counts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        valid = validation.validate_requests(batch).where("valid").withColumn("day", F.to_date("received_at"))
+        counts = drift_ops.bin_counts(valid.select("day", "request_id", *_feature_cols()), bins, group_by=["day"])
+        counts.write.mode("overwrite").parquet(batch_path(sink, batch_id))
 
-    drain(counts.writeStream.outputMode("complete").foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
-    c = spark.read.parquet(sink)
+    stream = log_stream(spark, data_dir, "quote_requests")
+    drain(each_row_once(stream, ["request_id"], "received_at", out_dir, write), os.path.join(out_dir, "_checkpoint"))
+    c = spark.read.parquet(sink).groupBy("day", "f", "code").agg(F.sum("n").alias("n"))
     return drift_ops.psi_from_counts(c, bins, ref_counts, group_by=["day"]).select(
         "day", "feature", "psi", "rows", "n_out_of_range")
 
@@ -243,8 +245,8 @@ def streaming_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
         F.timestamp_seconds((F.unix_seconds("hi") + F.unix_seconds("lo")) / 2).alias("mid")).first()["mid"]
     first, second = log.where(F.col("received_at") < F.lit(mid)), log.where(F.col("received_at") >= F.lit(mid))
     first.write.mode("errorifexists").parquet(landing)
-    stream = distinct_log(folder_stream(spark, landing, "quote_requests", files_per_trigger=1000), ["request_id"])
-    q = (stream.writeStream.foreachBatch(_score_batch_writer(out_dir, registry))
+    stream = folder_stream(spark, landing, "quote_requests", files_per_trigger=1000)
+    q = (each_row_once(stream, ["request_id"], "received_at", out_dir, _score_batch_writer(out_dir, registry))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
          .trigger(processingTime="1 second").start())
     try:
@@ -255,3 +257,38 @@ def streaming_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
     finally:
         q.stop()
     return spark.read.schema(OUTCOME_SCHEMA).parquet(os.path.join(out_dir, "outcomes"))
+
+
+#: An outcome belongs to a request if it comes this long before or after it, at most.
+JOIN_BEFORE, JOIN_AFTER = "1 hour", "1 day"
+
+
+def request_outcome_stream_join(spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "4 days",
+                                files_per_trigger: int = 100) -> DataFrame:
+    """Each request with its outcome, from the request log and the serving log read as streams; either may lack the other.
+
+    Rows wait for their counterpart in the join's state until the event time of both logs has moved on by ``lateness``.
+    That must exceed the delay with which rows reach the logs, since later ones are dropped.  What still waits when the logs
+    end is read from the state and added, so that every request and every outcome has its row.
+    """
+    start(spark)
+    out_dir = out_dir or new_run_dir(spark, "request_outcomes")
+    requests = (log_stream(spark, data_dir, "quote_requests", files_per_trigger).withWatermark("received_at", lateness)
+                .dropDuplicatesWithinWatermark(["request_id"]).select(F.col("request_id").alias("asked"), "received_at"))
+    outcomes = (log_stream(spark, data_dir, "service_events", files_per_trigger).where(F.col("kind").isin("prediction", "error"))
+                .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
+                .select(F.col("request_id").alias("served"), "ts", F.col("kind").alias("outcome_kind")))
+    near = F.expr(f"asked = served AND ts >= received_at - INTERVAL {JOIN_BEFORE} AND ts <= received_at + INTERVAL {JOIN_AFTER}")
+    sink, checkpoint = os.path.join(out_dir, "joined"), os.path.join(out_dir, "_checkpoint")
+    joined = requests.join(outcomes, near, "full_outer")
+    drain(joined.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    done = spark.read.schema(joined.schema).parquet(sink)
+    operator = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'").first()["operatorId"]
+
+    def waiting(side: str, key: str) -> DataFrame:
+        state = spark.read.format("statestore").option("operatorId", operator).option("joinSide", side).load(checkpoint)
+        return state.select("value.*").join(done.select(key), key, "left_anti")
+
+    rows = done.unionByName(waiting("left", "asked"), allowMissingColumns=True).unionByName(waiting("right", "served"), allowMissingColumns=True)
+    wait = (F.unix_micros("ts") - F.unix_micros("received_at")) / 1000.0
+    return rows.select(F.coalesce("asked", "served").alias("request_id"), "received_at", "outcome_kind", wait.alias("wait_ms"))

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from premia.session import exists
 from premia.sources.tables import table_path
 
 # Declared schemas of the logs (streams never infer).
@@ -35,13 +41,37 @@ def folder_stream(spark: SparkSession, path: str, name: str, files_per_trigger:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def distinct_log(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first of each log row's copies, however late a row arrives: no row is dropped for its time.
+def fresh_rows(batch: DataFrame, batch_id: int, seen: str, keys: list[str], time: str) -> DataFrame:
+    """The rows of a micro-batch that no earlier one had, the first of each one's copies; late rows are kept.
 
-    The keys seen so far are the stream's state; they are spread over the shuffle partitions and kept in the
-    checkpoint.
+    Copies must agree in ``time``.  Keys are kept below the folder ``seen`` by day of that time, and only the days that
+    the micro-batch touches are read.  So what is looked up doesn't grow with the age of the log, and a micro-batch that
+    is repeated gives the same rows.  The result is persisted: it is read at least twice.
     """
-    return stream.dropDuplicates(keys)
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date(f"now.{time}"), F.lit("1970-01-01").cast("date"))
+    rows = batch.dropDuplicates(keys).alias("now").persist()
+    fresh = rows
+    if exists(spark, seen):
+        days = [r[0] for r in rows.select(day).distinct().collect()]
+        before = spark.read.parquet(seen).where((F.col("batch") < batch_id) & F.col("event_day").isin(days)).alias("before")
+        same = [F.col(f"before.{k}").eqNullSafe(F.col(f"now.{k}")) for k in keys]
+        fresh = rows.join(before, reduce(and_, same, F.col("before.event_day") == day), "left_anti").persist()
+    fresh.select(*keys, day.alias("event_day")).write.mode("overwrite").partitionBy("event_day").parquet(batch_path(seen, batch_id))
+    if fresh is not rows:
+        rows.unpersist()
+    return fresh
+
+
+def each_row_once(stream: DataFrame, keys: list[str], time: str, out_dir: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A stream that hands every log row to ``write(rows, batch id)`` once, however often and late it is delivered."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = fresh_rows(batch, batch_id, os.path.join(out_dir, "seen"), keys, time)
+        write(fresh, batch_id)
+        fresh.unpersist()
+
+    return stream.writeStream.foreachBatch(run)
 
 
 def drain(writer, checkpoint: str):

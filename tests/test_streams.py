@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from premia.plans import quality
 from premia.streaming import jobs
-from premia.streaming.logs import distinct_log, drain, log_stream
+from premia.streaming.logs import batch_path, drain, each_row_once, fresh_rows, log_stream
 
 
 def test_score_stream_equals_batch_validation(spark, small_dir):
@@ -19,17 +19,33 @@ def test_score_stream_equals_batch_validation(spark, small_dir):
     assert out.count() == out.select("request_id").distinct().count()
 
 
+def request_copies(stream, root):
+    def write(rows, batch_id):
+        rows.write.mode("overwrite").parquet(batch_path(f"{root}/out", batch_id))
+
+    drain(each_row_once(stream, ["request_id"], "received_at", root, write), f"{root}/_checkpoint")
+
+
 def test_restart_resumes_without_repeats(spark, small_dir):
     root = tempfile.mkdtemp(prefix="premia-stream-")
-    sink, ck = os.path.join(root, "out"), os.path.join(root, "ck")
     for _ in range(2):  # the second run finds nothing new after the checkpoint
-        s = distinct_log(log_stream(spark, small_dir, "quote_requests"), ["request_id"])
-        drain(s.writeStream.format("parquet").option("path", sink).outputMode("append"), ck)
-    got = spark.read.parquet(sink)
+        request_copies(log_stream(spark, small_dir, "quote_requests"), root)
+    got = spark.read.parquet(f"{root}/out")
     want = spark.read.parquet(os.path.join(small_dir, "quote_requests.parquet")).select("request_id").distinct()
     assert got.count() == want.count() == got.select("request_id").distinct().count()
 
 
+def test_a_repeated_micro_batch_gives_the_same_rows(spark):
+    root = tempfile.mkdtemp(prefix="premia-seen-")
+    rows = spark.createDataFrame([(1, None, "2026-01-01"), (1, None, "2026-01-01"), (2, "x", None), (2, "x", None), (1, None, "2026-01-02")],
+                                 "id int, note string, day string").withColumn("at", F.to_timestamp("day"))
+    fresh = lambda df, i: sorted(map(str, fresh_rows(df, i, root + "/seen", ["id", "note", "at"], "at").drop("at").collect()))
+    first = fresh(rows.limit(4), 0)
+    assert len(first) == 2
+    second = fresh(rows, 1)
+    assert len(second) == 1 and fresh(rows, 1) == second and fresh(rows, 2) == []
+
+
 def test_model_refresh_switches_at_a_batch_boundary(spark, small_dir):
     out = jobs.streaming_model_refresh(spark, small_dir)
     versions = {r["model_version"] for r in out.select("model_version").distinct().collect()}
@@ -48,8 +64,28 @@ def test_no_request_is_lost_when_the_log_comes_in_many_files_out_of_order(spark,
     log = spark.read.parquet(os.path.join(small_dir, "quote_requests.parquet"))
     folder = tempfile.mkdtemp(prefix="premia-log-")
     log.repartition(6, F.xxhash64("request_id", "logged_at")).write.parquet(os.path.join(folder, "quote_requests.parquet"))
-    stream = distinct_log(log_stream(spark, folder, "quote_requests", files_per_trigger=1), ["request_id"])
-    sink = os.path.join(folder, "out")
-    drain(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), os.path.join(folder, "_checkpoint"))
-    found = spark.read.parquet(sink)
+    request_copies(log_stream(spark, folder, "quote_requests", files_per_trigger=1), folder)
+    found = spark.read.parquet(os.path.join(folder, "out"))
     assert found.count() == found.select("request_id").distinct().count() == log.select("request_id").distinct().count()
+
+
+def outcomes_of(spark, folder):
+    """The full outer join of the two logs as tables."""
+    requests = spark.read.parquet(f"{folder}/quote_requests.parquet").dropDuplicates(["request_id"]).select("request_id", "received_at")
+    events = spark.read.parquet(f"{folder}/service_events.parquet").dropDuplicates(["event_id"]).where("kind IN ('prediction', 'error')")
+    both = requests.join(events.select("request_id", "ts", "kind"), "request_id", "full")
+    return {(r.request_id, r.received_at, r.kind, None if r.received_at is None or r.ts is None else (r.ts - r.received_at).total_seconds() * 1000)
+            for r in both.collect()}
+
+
+def test_requests_meet_their_outcomes(spark, small_dir, tmp_path):
+    want = outcomes_of(spark, small_dir)
+    found = [tuple(r) for r in jobs.request_outcome_stream_join(spark, small_dir).collect()]
+    rounded = lambda rows: sorted((i, str(at), k, None if w is None else round(w, 3)) for i, at, k, w in rows)
+    assert rounded(found) == rounded(want)
+    # outcomes without a request, both logs in many files out of order
+    requests = spark.read.parquet(f"{small_dir}/quote_requests.parquet").where("request_id > '3'")
+    requests.repartition(4, F.xxhash64("request_id", "logged_at")).write.parquet(f"{tmp_path}/quote_requests.parquet")
+    spark.read.parquet(f"{small_dir}/service_events.parquet").repartition(4, F.xxhash64("event_id", "logged_at")).write.parquet(f"{tmp_path}/service_events.parquet")
+    found = [tuple(r) for r in jobs.request_outcome_stream_join(spark, str(tmp_path), lateness="400 days", files_per_trigger=1).collect()]
+    assert any(at is None for _, at, _, _ in found) and rounded(found) == rounded(outcomes_of(spark, tmp_path))
