@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from premia.llm.bytewords import BLANKS, Words, mix, text_bytes, words_of
+from premia.llm.stored import released_shuffles, remove
 from premia.llm.wordblocks import Block, from_bytes, look_up, pack, reassemble, to_bytes, unpack
 from premia.session import new_run_dir
 
@@ -68,12 +69,16 @@ def _first_guess(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts[:, None] * shares / shares.sum(axis=1, keepdims=True)
 
 
-def _by_state(values: np.ndarray) -> dict[str, pa.Array]:
-    return {f"s{k}": pa.array(values[:, k].astype(np.float32)) for k in range(STATES)}
+def _by_state(counts: np.ndarray) -> dict[str, pa.Array]:
+    """Counts of each word by state, as shares of the word's count in steps of 1/65535."""
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30)
+    return {f"s{k}": pa.array(np.rint(shares[:, k] * 65535).astype(np.uint16)) for k in range(STATES)}
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
-    return np.stack([table.column(f"s{k}").to_numpy() for k in range(STATES)], axis=1).astype(float)
+    """The counts by state of the words of a table, which has their counts as ``n``."""
+    shares = np.stack([table.column(f"s{k}").to_numpy() for k in range(STATES)], axis=1).astype(float)
+    return shares * (table.column("n").to_numpy() / np.maximum(shares.sum(axis=1), 1))[:, None]
 
 
 def _with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +134,7 @@ def _one_pass(blocks: DataFrame, answers: DataFrame, counts: Counts, buckets: in
     shared = blocks.sparkSession.sparkContext.broadcast(counts)
 
     def count(block: Block, found) -> pa.Table:
-        word, n, states = _gather(block, found)
+        word, _, states = _gather(block, found)
         model = shared.value.model(states)
         model.emit = model.emit.astype(np.float32)
         totals = {"start": np.zeros(STATES), "move": np.zeros((STATES, STATES)), "emit": np.zeros(model.emit.shape)}
@@ -146,7 +151,9 @@ def _one_pass(blocks: DataFrame, answers: DataFrame, counts: Counts, buckets: in
             _expected(tokens, start[part], length[part], model, totals)
         emit = totals["emit"]
         sums = np.concatenate([totals["start"], (totals["move"] * model.move).ravel(), emit[-1], emit.sum(axis=0)])
-        packs = [(b, to_bytes({"word": pa.array(word[at]), "n": pa.array(n[at]), **_by_state(emit[at])})) for b, (at, _) in found.items()]
+        learned = np.repeat(block.kept.column(0).to_numpy(zero_copy_only=False), np.diff(first))
+        own = np.bincount(tokens[learned], minlength=len(emit))
+        packs = [(b, to_bytes({"word": pa.array(word[at]), "n": pa.array(own[at]), **_by_state(emit[at])})) for b, (at, _) in found.items()]
         packs.append((-1, to_bytes({"sum": pa.array(sums)})))
         kind = pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary())]))
         return pa.table({"block": pa.array([block.id], pa.int64()), "packs": pa.array([[{"bucket": b, "words": data} for b, data in packs]], kind)})
@@ -155,8 +162,11 @@ def _one_pass(blocks: DataFrame, answers: DataFrame, counts: Counts, buckets: in
         if packs[0].column_names == ["sum"]:
             return [b""] * len(packs) + [to_bytes({"sum": pa.array(np.sum([p.column("sum").to_numpy() for p in packs], axis=0))})]
         words = np.concatenate([p.column("word").to_numpy() for p in packs])
-        states = np.stack([np.bincount(words, weights=np.concatenate([p.column(f"s{k}").to_numpy() for p in packs])) for k in range(STATES)], axis=1)
-        return [to_bytes({"word": p.column("word").combine_chunks(), "n": p.column("n").combine_chunks(), **_by_state(states[p.column("word").to_numpy()])}) for p in packs]
+        own = np.concatenate([_matrix(p) for p in packs])
+        states = np.stack([np.bincount(words, weights=own[:, k]) for k in range(STATES)], axis=1)
+        n = np.bincount(words, weights=np.concatenate([p.column("n").to_numpy() for p in packs])).astype(np.int64)
+        numbers = [p.column("word").combine_chunks() for p in packs]
+        return [to_bytes({"word": x, "n": pa.array(n[x.to_numpy()]), **_by_state(states[x.to_numpy()])}) for x in numbers]
 
     return look_up(reassemble(blocks, answers, buckets, count, "block long, packs array<struct<bucket: int, words: binary>>"), add)
 
@@ -227,8 +237,10 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
     # dealt out once, so that only counts move between passes
     dealt = blocks.select("block", "rows").repartition(buckets, "block").persist(StorageLevel.DISK_ONLY)
     for turn in range(passes if texts else 0):
-        _one_pass(dealt, counts.where("block IS NOT NULL AND bucket >= 0"), sums, buckets).write.option("compression", "none").parquet(f"{store}/pass-{turn}")
+        with released_shuffles(spark):
+            _one_pass(dealt, counts.where("block IS NOT NULL AND bucket >= 0"), sums, buckets).write.option("compression", "none").parquet(f"{store}/pass-{turn}")
         counts = spark.read.parquet(f"{store}/pass-{turn}")
+        remove(spark, f"{store}/pass-{turn - 1}" if turn else f"{store}/counts")  # made above, and replaced by this pass
         total = from_bytes(counts.where("block IS NULL AND bucket < 0").first().answer).column("sum").to_numpy()
         start, move, end, state = np.split(total, np.cumsum([STATES, STATES * STATES, STATES]))
         sums = Counts(start, move.reshape(STATES, STATES), end, state, n, v)
