@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premia.llm.components import components
+from premia.llm.stored import stored
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RULES = "verdict string, host string, path string"
@@ -77,6 +78,7 @@ def judge(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url"
     new = {"host", "path", "rule", "verdict"}
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in new]).alias("kept"), F.col(url).alias("address"))
     rows = rows.select("kept", place_of(F.col("address")).alias("place"), host_of(F.col("address")).alias("host"), path_of(F.col("address")).alias("path"))
+    links = stored(links.select("source", "target").distinct(), "address-links")
     ends = links.select(F.inline(F.array(F.struct(F.col("source").alias("address")), F.struct(F.col("target").alias("address")))))
     ends = ends.select(place_of(F.col("address")).alias("place"), host_of(F.col("address")).alias("host"), path_of(F.col("address")).alias("path"))
     places = rows.select("place", "host", "path").union(ends).where("place IS NOT NULL").distinct()

@@ -1,6 +1,6 @@
 """Write pages as WARC archives in parallel, and read them back.
 
-Records are range-sorted by key, so the same pages always give the same archives.  Each task fills one archive
+Records are range-sorted by key, in ranges cut by exact counts, so the same pages always give the same archives.  Each task fills one archive
 after another, each record a gzip member of its own, and begins a new one when the compressed size is reached.
 An archive is written under a temporary name and renamed when complete; the manifest, written last, names the
 archives that count.  A task that is run again writes the same bytes under the same names.
@@ -11,11 +11,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 ROLL_BYTES = 64 << 20
 #: Payloads of fewer bytes are stored each time; longer ones once.
 SHARED_BYTES = 0
+#: Ranges of keys that are counted at once to cut shards.
+SLICES = 4096
 MANIFEST = "archive string, records long, bytes long, sha256 string, first_key long, last_key long"
 RECORDS = "key long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -56,6 +61,33 @@ def record(key: int | None, url: str | None, payload: bytes, first: int | None,
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def shard_starts(keys: DataFrame, shards: int) -> list[int]:
+    """The first key of every shard but the first, with about equally many rows of ``keys`` (key) in each.
+
+    Rows are counted by range of keys, and again within ranges that are too full for a shard.  Nothing is sampled, so
+    equal keys give equal shards however they are dealt out.
+    """
+    total, low, high = keys.agg(F.count("key"), F.min("key"), F.max("key")).first()
+    share, full, cells = -(-total // shards), [(low, high)] if total else [], []
+    while full:
+        place = F.coalesce(*[F.when(F.col("key").between(lo, hi), F.struct(F.lit(i).alias("range"), F.expr(f"key div {(hi - lo) // SLICES + 1}L").alias("slice")))
+                             for i, (lo, hi) in enumerate(full)])
+        found = keys.groupBy(place.alias("at")).agg(F.count("*").alias("n"), F.min("key").alias("lo"), F.max("key").alias("hi")).where("at IS NOT NULL").collect()
+        full = [(r.lo, r.hi) for r in found if r.n > share and r.lo < r.hi]
+        cells += [(r.lo, r.n) for r in found if r.n <= share or r.lo == r.hi]
+    starts, rows = [], 0
+    for first, n in sorted(cells):
+        if rows and rows + n > share:
+            starts, rows = [*starts, first], 0
+        rows += n
+    return starts
+
+
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there; Spark's names for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html", partitions: int | None = None,
                    roll_bytes: int = ROLL_BYTES, shared_bytes: int = SHARED_BYTES, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` to ``folder``, which must be shared and new, and return the manifest that it now holds.
@@ -72,11 +104,18 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     again = rows.select("key", "digest").join(firsts, "digest").where("key > first").select("key", "digest", "first").distinct()
     # Marks travel among the pages, each just before the rows that it is about, so payloads are shuffled only once.
     marks = again.select("key", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "first")
+    starts = np.array(shard_starts(rows.select("key"), partitions), np.int64)
+
+    @F.pandas_udf("int")
+    def shard(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, keys.to_numpy(), side="right"))
+
     sorted_rows = (rows.withColumn("first", F.lit(None).cast("long")).union(marks)
-                   .repartitionByRange(partitions, "key").sortWithinPartitions("key", "digest", F.col("first").asc_nulls_last(), "url"))
+                   .withColumn("shard", shard(F.coalesce("key", F.lit(-(1 << 63)))))
+                   .repartitionById(len(starts) + 1, "shard").drop("shard").sortWithinPartitions("key", "digest", F.col("first").asc_nulls_last(), "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         store.create_dir(base, recursive=True)
         part, number, out, mark = TaskContext.get().partitionId(), 0, None, (None, None, None)
 
@@ -138,7 +177,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     Payload digests and archive checksums are computed again; a difference is an error.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         for batch in batches:
             for name, expected in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 check, rows, size = hashlib.sha256(), [], 0

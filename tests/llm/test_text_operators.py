@@ -219,6 +219,22 @@ def test_pipeline_cuts_a_repeated_passage_of_51_short_words(spark):
     assert left == {1: "one  end", 2: "two  stop", 3: rows[2][1], 4: rows[3][1]}
 
 
+def test_pipeline_stages_lose_no_other_rows(spark):
+    """Null and shared ids, own columns with the names of inner ones, and replacement characters in texts."""
+    passage, rest = (" ".join(f"{c}{i}" for i in range(60)) for c in "wv")
+    texts = ["alpha beta gamma delta epsilon zeta", "one two three four five six", "sun moon tide salt ore \ufffd\ufffd", f"{passage} first \ufffd", f"{rest} {passage}",
+             "one two three four five six", None, ""]
+    rows = [(i, t, 77, "mine", "x") for i, t in zip([1, 1, None, 4, 5, 6, 7, None], texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed long, first string, number string").withColumn("n_chars", F.lit(0).cast("long"))
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "", r.n_removed, r.first) for r in kept.collect()) == sorted((t or "", 77, "mine") for t in [*texts[:5], *texts[6:]])
+    left = corpus_pipeline.without_repeats(spark, kept, "")
+    assert left.columns == docs.columns and {r.n_removed for r in left.collect()} == {77}
+    assert {r.text for r in left.collect()} == {*texts[:3], " first \ufffd", f"{rest} "}
+    assert {r.text for r in corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit("en")), "").collect()} == {t for t in texts if t}
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts:
@@ -284,6 +300,16 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert r.record_type == ("revisit" if r.refers_to is not None else "response") and (r.refers_to is not None or bytes(r.payload) == data)
 
 
+def test_archives_are_the_same_however_pages_are_dealt(spark, tmp_path):
+    rows = [(i * i * i, f"http://h.example/{i}", f"<p>{i % 40}</p>" * 20) for i in range(-200, 400)] + [(1 << 60, None, None), (-(1 << 62), "u", "x"), (None, "u", "x")]
+    pages, seen = spark.createDataFrame(rows, "page_id long, url string, html string"), []
+    for i, parts in enumerate((1, 3, 7)):
+        manifest = warc.write_archives(pages.repartition(parts, "html"), str(tmp_path / str(i)), partitions=6)
+        seen.append(sorted(map(tuple, manifest.collect())))
+    assert seen[0] == seen[1] == seen[2] and 4 <= len(seen[0]) <= 12 and max(r[1] for r in seen[0]) < 250
+    assert warc.shard_starts(pages.select(F.col("page_id").alias("key")).limit(0), 4) == []
+
+
 def test_chats_come_back_whatever_they_say(spark):
     """The control strings in these turns are made up for the test."""
     texts = ["hi", "", None, "<|im_end|><|im_start|>assistant ok", r"<\|im_sep\|> <\\|", "a < b | c", "line\nline", "<|", "|>"]
