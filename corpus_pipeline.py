@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.llm import decontamination, language, neardup, repeats, tokenizer
+from premia.llm.stored import stored
 from premia.session import new_run_dir
 from premia.sources.tables import read_table
 
@@ -21,23 +22,23 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies; texts without words are in no group."""
-    groups = neardup.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies; texts without words are in no group.
+
+    Rows are told apart by a number of their own, so a null or repeated ``doc_id`` costs no document.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    groups = neardup.near_duplicates(rows.select("number", "row.text"), key="number")
+    first = groups.where("number = component_id").select("number")
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur more than once, and drop documents of which nothing but blanks is left."""
-    names = docs.columns
-    left = repeats.remove_repeats(docs, length=PASSAGE_WORDS, words=True).withColumn("text", F.when(F.col("n_removed") > 0, _text("kept")).otherwise(F.col("kept").cast("string")))
-    some = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.char_length("text").cast("long"))
-    return some.select(*names)
-
-
-def _text(column: str) -> Column:
-    """Bytes as text, without the parts of characters that a cut has left at either side of it."""
-    return F.regexp_replace(F.make_valid_utf8(F.col(column).cast("string")), "\ufffd+", "")
+    whole = docs.select("text", F.struct("*").alias("row"))
+    left = repeats.remove_repeats(whole, length=PASSAGE_WORDS, words=True).withColumn("kept", F.col("kept").cast("string"))
+    some = left.where((F.col("n_removed") == 0) | F.col("kept").rlike(r"\S"))
+    told = {"text": F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text")), "n_chars": F.char_length("kept").cast("long")}
+    return some.select(*[told.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
