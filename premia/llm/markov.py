@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
@@ -223,7 +222,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
     store = new_run_dir(spark, "word-model")
     pack(rows, "body", ["learned", "key"], split, buckets, spell, SLOTS).write.option("compression", "none").parquet(f"{store}/blocks")
     blocks = spark.read.parquet(f"{store}/blocks")
-    look_up(blocks, answer).write.option("compression", "none").parquet(f"{store}/counts")
+    with released_shuffles(spark):
+        look_up(blocks, answer).write.option("compression", "none").parquet(f"{store}/counts")
     counts = spark.read.parquet(f"{store}/counts")
 
     texts = rows.where("learned").count()
@@ -234,17 +234,14 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
     stay = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(stay, 0.9)
     sums = Counts(np.full(STATES, texts / STATES), stay * max(n, 1), np.full(STATES, texts / STATES), state, n, v)
-    # dealt out once, so that only counts move between passes
-    dealt = blocks.select("block", "rows").repartition(buckets, "block").persist(StorageLevel.DISK_ONLY)
     for turn in range(passes if texts else 0):
         with released_shuffles(spark):
-            _one_pass(dealt, counts.where("block IS NOT NULL AND bucket >= 0"), sums, buckets).write.option("compression", "none").parquet(f"{store}/pass-{turn}")
+            _one_pass(blocks, counts.where("block IS NOT NULL AND bucket >= 0"), sums, buckets).write.option("compression", "none").parquet(f"{store}/pass-{turn}")
         counts = spark.read.parquet(f"{store}/pass-{turn}")
         remove(spark, f"{store}/pass-{turn - 1}" if turn else f"{store}/counts")  # made above, and replaced by this pass
         total = from_bytes(counts.where("block IS NULL AND bucket < 0").first().answer).column("sum").to_numpy()
         start, move, end, state = np.split(total, np.cumsum([STATES, STATES * STATES, STATES]))
         sums = Counts(start, move.reshape(STATES, STATES), end, state, n, v)
-    dealt.unpersist()
     shared = spark.sparkContext.broadcast(sums)
     key_field = StructField(key, docs.schema[key].dataType)
     schema = StructType([key_field, StructField("learned", BooleanType()), StructField("n_tokens", LongType()), StructField("n_known", LongType()),

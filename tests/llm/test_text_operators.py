@@ -231,7 +231,7 @@ def test_pipeline_stages_lose_no_other_rows(spark):
     assert sorted((r.text or "", r.n_removed, r.first) for r in kept.collect()) == sorted((t or "", 77, "mine") for t in [*texts[:5], *texts[6:]])
     left = corpus_pipeline.without_repeats(spark, kept, "")
     assert left.columns == docs.columns and {r.n_removed for r in left.collect()} == {77}
-    assert {r.text for r in left.collect()} == {*texts[:3], " first \ufffd", f"{rest} "}
+    assert {r.text for r in left.collect()} == {*texts[:3], " first \ufffd", f"{rest} ", None, ""}
     assert {r.text for r in corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit("en")), "").collect()} == {t for t in texts if t}
 
 
