@@ -69,15 +69,16 @@ def _first_guess(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _by_state(counts: np.ndarray) -> dict[str, pa.Array]:
-    """Counts of each word by state, as shares of the word's count in steps of 1/65535."""
+    """Counts of each word by state, as shares of the word's count in steps of 1/65535; the last state has the rest."""
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30)
-    return {f"s{k}": pa.array(np.rint(shares[:, k] * 65535).astype(np.uint16)) for k in range(STATES)}
+    return {f"s{k}": pa.array(np.rint(shares[:, k] * 65535).astype(np.uint16)) for k in range(STATES - 1)}
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
     """The counts by state of the words of a table, which has their counts as ``n``."""
-    shares = np.stack([table.column(f"s{k}").to_numpy() for k in range(STATES)], axis=1).astype(float)
-    return shares * (table.column("n").to_numpy() / np.maximum(shares.sum(axis=1), 1))[:, None]
+    shares = np.stack([table.column(f"s{k}").to_numpy() for k in range(STATES - 1)], axis=1) / 65535
+    shares = np.concatenate([shares, np.maximum(1 - shares.sum(axis=1, keepdims=True), 0)], axis=1)
+    return shares * table.column("n").to_numpy()[:, None]
 
 
 def _with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -220,10 +221,15 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
         return [to_bytes({"word": pa.array(x), "n": pa.array(total[x]), **_by_state(states[x])}) for x in back] + [summary]
 
     store = new_run_dir(spark, "word-model")
-    pack(rows, "body", ["learned", "key"], split, buckets, spell, SLOTS).write.option("compression", "none").parquet(f"{store}/blocks")
-    blocks = spark.read.parquet(f"{store}/blocks")
+    # the words lie apart from the texts, since they are needed only once
+    kinds = F.array(F.struct(F.lit("texts").alias("kind"), "block", "rows", F.expr("CAST(NULL AS ARRAY<STRUCT<bucket: INT, words: BINARY>>)").alias("packs")),
+                    F.struct(F.lit("words").alias("kind"), "block", F.lit(None).cast("binary").alias("rows"), "packs"))
+    packed = pack(rows, "body", ["learned", "key"], split, buckets, spell, SLOTS).select(F.inline(kinds))
+    packed.write.option("compression", "none").partitionBy("kind").parquet(f"{store}/blocks")
+    both = spark.read.schema(packed.schema).parquet(f"{store}/blocks")
+    blocks = both.where("kind = 'texts'").select("block", "rows")
     with released_shuffles(spark):
-        look_up(blocks, answer).write.option("compression", "none").parquet(f"{store}/counts")
+        look_up(both.where("kind = 'words'"), answer).write.option("compression", "none").parquet(f"{store}/counts")
     counts = spark.read.parquet(f"{store}/counts")
 
     texts = rows.where("learned").count()
