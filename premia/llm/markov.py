@@ -231,6 +231,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
     with released_shuffles(spark):
         look_up(both.where("kind = 'words'"), answer).write.option("compression", "none").parquet(f"{store}/counts")
     counts = spark.read.parquet(f"{store}/counts")
+    remove(spark, f"{store}/blocks/kind=words")  # written above
 
     texts = rows.where("learned").count()
     n, v, state = texts, int(texts > 0), np.full(STATES, texts / STATES)
