@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from premia.spec import APPLICANTS, TableSpec
 
-MAX_LEVELS = 1000
-
 
 def binary_encode(df: DataFrame, maps: dict[str, tuple[str, str]]) -> DataFrame:
     """Exact, case-sensitive: the first value gives 1, the second 0, anything else null."""
@@ -18,15 +16,6 @@ def binary_encode(df: DataFrame, maps: dict[str, tuple[str, str]]) -> DataFrame:
     return out
 
 
-def fit_levels(df: DataFrame, col: str) -> tuple[str, ...]:
-    """Sorted distinct non-null levels, fitted once (e.g. on the training batch)."""
-    rows = (df.select(col).where(F.col(col).isNotNull()).distinct()
-              .limit(MAX_LEVELS + 1).collect())
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels; not a one-hot column")
-    return tuple(sorted(r[0] for r in rows))
-
-
 def one_hot(df: DataFrame, col: str, levels: tuple[str, ...]) -> DataFrame:
     """``<col>_<level>`` 0/1 indicators for every level but the first; the source column is dropped.
 

@@ -57,7 +57,7 @@ def test_validate_requests_rules(spark):
     # request bodies made up for the test: edges of the ranges, spellings of numbers, and text that is not JSON
     bodies = [
         ("a", '{"region": "southeast", "smoker": "yes", "children": 0, "bmi": 10, "sex": "female", "age": 100}'),
-        ("b", '{"age": "35", "sex": " FEMALE ", "bmi": "28.5", "children": 2.0, "smoker": "Yes", "region": "SouthWest", "x": "y"}'),
+        ("b", '{"age": "61", "sex": " FEMALE ", "bmi": "19.7", "children": 4.0, "smoker": "Yes", "region": "SouthWest", "x": "y"}'),
         ("c", '{"age": 35.5, "sex": "m", "bmi": 72.5, "children": 14, "smoker": "no", "region": "northeast"}'),
         ("d", '{"age": "thirty-five", "sex": "male", "bmi": "n/a", "children": -2, "smoker": null, "region": "north"}'),
         ("e", '{"age": 35, "sex": "male"'),
@@ -72,7 +72,7 @@ def test_validate_requests_rules(spark):
     out = {r["request_id"]: r for r in validation.validate_requests(df).collect()}
     assert out["a"]["valid"] and out["a"]["age"] == 100
     assert out["b"]["valid"] and out["b"]["sex"] == "female" and out["b"]["region"] == "southwest"
-    assert out["b"]["children"] == 2
+    assert out["b"]["children"] == 4
     assert out["c"]["errors"] == ["age", "bmi", "children", "sex"]
     assert out["d"]["errors"] == ["age", "bmi", "children", "region", "smoker"]
     assert out["e"]["errors"] == ["body"] and out["f"]["errors"] == ["body"]
