@@ -3,9 +3,9 @@
 A saved linear model is a (term, weight) table and a saved tree ensemble a
 node table (tree, node, feature, threshold, children, value, cover,
 weight).  Both are small and bounded by model size, not data size, so they
-are read once on the driver and compiled into one Catalyst expression:
-scoring is a projection inside whole-stage codegen, with no join, shuffle
-or Python.  The node count is checked before an ensemble is compiled.
+are read once on the driver: a linear model becomes a Catalyst expression,
+trees are broadcast and walked in NumPy.  An ensemble of any size is scored
+in blocks of trees, so that no task holds more than one block.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from premia.operators.scaling import scaler_sql
+from premia.session import new_run_dir
 
+#: Most nodes that are broadcast at once; a single tree is never divided.
 MAX_TREE_NODES = 200_000
 LINEAR_KINDS = ("linear_regression", "ridge", "lasso")
 TREE_KINDS = ("random_forest", "xgboost")
@@ -58,11 +60,18 @@ class Tree:
 
 
 def load_ensemble(nodes: DataFrame, run_id: str) -> list[Tree]:
-    """The trees of one run, read once on the driver after a size check."""
-    sel = nodes.where(F.col("run_id") == run_id).dropDuplicates(["tree_id", "node_id"])
-    rows = sel.limit(MAX_TREE_NODES + 1).collect()
+    """The trees of one run, read once on the driver after a size check; ``score_ensemble`` takes larger ones."""
+    rows = _nodes_of(nodes, run_id).limit(MAX_TREE_NODES + 1).collect()
     if len(rows) > MAX_TREE_NODES:
         raise ValueError(f"ensemble has more than {MAX_TREE_NODES} nodes")
+    return _trees(rows)
+
+
+def _nodes_of(nodes: DataFrame, run_id: str) -> DataFrame:
+    return nodes.where(F.col("run_id") == run_id).dropDuplicates(["tree_id", "node_id"])
+
+
+def _trees(rows: list) -> list[Tree]:
     by_tree: dict[int, list] = {}
     for r in rows:
         by_tree.setdefault(r["tree_id"], []).append(r)
@@ -84,13 +93,13 @@ def load_ensemble(nodes: DataFrame, run_id: str) -> list[Tree]:
     return trees
 
 
-def ensemble_prediction(trees: list[Tree]) -> Column:
-    """Sum over trees of weight * value of the leaf reached (left when feature <= threshold).
+def ensemble_prediction(trees: list[Tree], so_far: Column | None = None) -> Column:
+    """Sum over trees of weight * value of the leaf reached (left when feature <= threshold), added to ``so_far``.
 
     A vectorised pandas UDF: the model (size-checked when loaded) is
     broadcast once, and each Arrow batch walks all its rows through every
     tree level by level in NumPy.  A null feature on a row's path gives a
-    null prediction.
+    null prediction, and so does a null in ``so_far``.
     """
     names = sorted(ensemble_features(trees))
     spark = _active_session()
@@ -98,20 +107,47 @@ def ensemble_prediction(trees: list[Tree]) -> Column:
 
     @pandas_udf("double")
     def predict(x: pd.DataFrame) -> pd.Series:
-        X = x[names].to_numpy(dtype=float, na_value=np.nan)
-        return pd.Series(ensemble_predict_numpy(model.value, X, names, null_on_missing=True))
+        values = x.to_numpy(dtype=float, na_value=np.nan)
+        return pd.Series(ensemble_predict_numpy(model.value, values[:, 1:], names, null_on_missing=True, so_far=values[:, 0]))
 
-    return predict(F.struct(*[F.col(n).cast("double").alias(n) for n in names]))
+    begin = F.lit(0.0) if so_far is None else so_far
+    return predict(F.struct(begin.alias("so far"), *[F.col(n).cast("double").alias(n) for n in names]))
+
+
+def score_ensemble(df: DataFrame, nodes: DataFrame, run_id: str, column: str = "prediction", most: int = MAX_TREE_NODES) -> DataFrame:
+    """``df`` with the prediction of a saved ensemble of any size.
+
+    Trees are taken in order, in blocks of at most ``most`` nodes.  Between blocks the rows lie in the work folder
+    with the sum so far, so only one block is held at a time and the result doesn't depend on how trees are dealt.
+    An ensemble without trees predicts 0.
+    """
+    sizes = nodes.where(F.col("run_id") == run_id).groupBy("tree_id").count().orderBy("tree_id").collect()
+    blocks: list[list[int]] = []  # first tree, last tree, nodes
+    for tree, count in sizes:
+        if blocks and blocks[-1][2] + count <= most:
+            blocks[-1][1:] = [tree, blocks[-1][2] + count]
+        else:
+            blocks.append([tree, tree, count])
+    so_far = F.lit(0.0)
+    for i, (first, last, _) in enumerate(blocks):
+        if i:
+            path = new_run_dir(df.sparkSession, "partly-scored")
+            df.write.parquet(path)
+            df, so_far = df.sparkSession.read.schema(df.schema).parquet(path), F.col(column)
+        trees = _trees(_nodes_of(nodes, run_id).where(F.col("tree_id").between(first, last)).collect())
+        df = df.withColumn(column, ensemble_prediction(trees, so_far))
+    return df if blocks else df.withColumn(column, so_far)
 
 
 @dataclass
 class Ensemble:
     """A saved tree ensemble, used like a fitted MLlib model."""
 
-    trees: list[Tree]
+    nodes: DataFrame
+    run_id: str
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("prediction", ensemble_prediction(self.trees))
+        return score_ensemble(df, self.nodes, self.run_id)
 
 
 def _active_session():
@@ -124,13 +160,13 @@ def ensemble_features(trees: list[Tree]) -> set[str]:
 
 
 def ensemble_predict_numpy(trees: list[Tree], X: np.ndarray, names: list[str],
-                           null_on_missing: bool = False) -> np.ndarray:
+                           null_on_missing: bool = False, so_far: np.ndarray | None = None) -> np.ndarray:
     """Vectorised traversal of all rows of X (rows x features) through every tree.
 
-    With ``null_on_missing`` a NaN tested on a row's path makes its result NaN.
+    With ``null_on_missing`` a NaN tested on a row's path makes its result NaN.  The sum begins with ``so_far``.
     """
     col = {n: i for i, n in enumerate(names)}
-    out = np.zeros(X.shape[0])
+    out = np.zeros(X.shape[0]) if so_far is None else so_far.copy()
     rows = np.arange(X.shape[0])
     bad = np.zeros(X.shape[0], dtype=bool)
     for t in trees:

@@ -97,13 +97,12 @@ def all_runs(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def predictor(spark: SparkSession, data_dir: str, run: dict) -> Column:
-    """The run's prediction as a column expression over encoded features."""
+def with_prediction(spark: SparkSession, data_dir: str, rows: DataFrame, run: dict, column: str = "prediction") -> DataFrame:
+    """Encoded rows with the prediction of a saved run of any kind and size."""
     if run["kind"] in models.LINEAR_KINDS:
         w = models.linear_weights(tables.read_table(spark, data_dir, "linear_weights"), run["run_id"])
-        return models.linear_prediction(w)
-    trees = models.load_ensemble(tables.read_table(spark, data_dir, "tree_nodes"), run["run_id"])
-    return models.ensemble_prediction(trees)
+        return rows.withColumn(column, models.linear_prediction(w))
+    return models.score_ensemble(rows, tables.read_table(spark, data_dir, "tree_nodes"), run["run_id"], column)
 
 
 def linear_prediction_strict(weights: dict) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from premia.operators import drift as drift_ops
 from premia.operators import models, profile
-from premia.plans.common import FEATURES, encode_raw, run_of, start, training_batch
+from premia.plans.common import FEATURES, encode_raw, run_of, start, training_batch, with_prediction
 from premia.session import new_run_dir
 from premia.sources import reports, tables
 from premia.spec import APPLICANTS
@@ -94,8 +94,7 @@ def encode_keep(df: DataFrame, keep: str, clean: bool = False) -> DataFrame:
 
 def _batch_errors(spark, data_dir, batches: DataFrame, run: dict) -> dict[str, dict]:
     """RMSE of a run on each batch (rows with a prediction and a label), one grouped pass."""
-    from premia.plans.common import predictor
-    scored = batches.withColumn("prediction", predictor(spark, data_dir, run)).where(
+    scored = with_prediction(spark, data_dir, batches, run).where(
         F.col("prediction").isNotNull() & F.col("charges").isNotNull())
     m = models.regression_metrics(scored, "charges", "prediction", by=["batch"]).collect()
     return {r["batch"]: r.asDict() for r in m}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.operators import boosting, explain, models, moments, profile, scaling, splits
-from premia.plans.common import (FEATURES, clean_batch, encode_raw, linear_prediction_strict, predictor,
+from premia.plans.common import (FEATURES, clean_batch, encode_raw, linear_prediction_strict, with_prediction,
                                  run_of, all_runs, start, training_batch)
 from premia.plans.drift import encode_keep
 from premia.plans.preparation import (HOLDOUT, SEED, TEST_SIZE, raw_holdout_split_job, split_and_scale, with_split,
@@ -48,7 +48,7 @@ def save_fit(train: DataFrame, scaler: dict, kind: str, out_dir: str, params: di
     path = os.path.join(out_dir, "model", kind)
     if kind == "xgboost":
         nodes = boosting.fit(train, FEATURES, "charges", "record_id", boosting.Settings.of(params), path)
-        model = models.Ensemble(models.load_ensemble(nodes, "model"))
+        model = models.Ensemble(nodes, "model")
     else:
         model = models.fit_model(train, FEATURES, "charges", kind, params, scaler)
         model.write().save(path)
@@ -147,8 +147,7 @@ def score_tree_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     run = run_of(spark, data_dir, alias="production")
     enc = encode_raw(tables.applicants(spark, data_dir))
-    return enc.select("record_id", predictor(spark, data_dir, run).alias("prediction"),
-                      F.lit(run["model_version"]).alias("model_version"))
+    return with_prediction(spark, data_dir, enc, run).select("record_id", "prediction", F.lit(run["model_version"]).alias("model_version"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +166,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score_runs(spark, data_dir, rows: DataFrame, runs: list[dict]) -> DataFrame:
     """Long (run_id, model_version, kind, actual, prediction) for every run over the same rows."""
-    cols = [predictor(spark, data_dir, r).alias(f"p{i}") for i, r in enumerate(runs)]
-    wide = rows.select("charges", *cols)
+    wide = rows
+    for i, r in enumerate(runs):
+        wide = with_prediction(spark, data_dir, wide, r, f"p{i}")
     cells = F.array(*[F.struct(F.lit(r["run_id"]).alias("run_id"), F.lit(r["model_version"]).alias("model_version"),
                                F.lit(r["kind"]).alias("kind"), F.col(f"p{i}").alias("prediction"))
                       for i, r in enumerate(runs)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from premia.functions.payloads import mapping_as_json
 from premia.operators import models, validation
-from premia.plans.common import predictor, run_of, start
+from premia.plans.common import run_of, start, with_prediction
 from premia.session import new_run_dir
 from premia.sources import tables
 from premia.spec import APPLICANTS
@@ -253,8 +253,7 @@ def batch_score_applicants(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or new_run_dir(spark, "batch_scores")
     run = run_of(spark, data_dir, alias="production")
     raw = tables.applicants(spark, data_dir)
-    scored = (encode_keep_batch(raw)
-              .withColumn("prediction", predictor(spark, data_dir, run))
+    scored = (with_prediction(spark, data_dir, encode_keep_batch(raw), run)
               .select("record_id", "batch", "prediction", risk_band_expr(F.col("prediction")).alias("band"),
                       F.lit(run["model_version"]).alias("model_version")))
     (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

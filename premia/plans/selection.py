@@ -48,9 +48,8 @@ def cross_validate(rows: DataFrame, runs: list[dict], path: str, folds: int = FO
     for run in runs:
         if run["kind"] == "xgboost":
             names = [str(i) for i in range(folds)]
-            nodes = boosting.fit(rows, FEATURES, LABEL, KEY, boosting.Settings.of(run["params"]), os.path.join(path, run["run_id"]), names, "fold").persist()
-            fitted = [models.Ensemble(models.load_ensemble(nodes, name)) for name in names]
-            nodes.unpersist()
+            nodes = boosting.fit(rows, FEATURES, LABEL, KEY, boosting.Settings.of(run["params"]), os.path.join(path, run["run_id"]), names, "fold")
+            fitted = [models.Ensemble(nodes, name) for name in names]
         elif run["kind"] == "random_forest":
             fitted = []
             for i in range(folds):

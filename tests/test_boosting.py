@@ -27,15 +27,15 @@ def fit(rows, path, settings=SETTINGS, **more):
 
 
 def rmse(rows, path, name="model"):
-    trees = models.load_ensemble(boosting.fit(rows, ["a", "b"], "y", "id", SETTINGS, str(path)), name)
-    return models.regression_metrics(models.Ensemble(trees).transform(rows.dropna()), "y", "prediction").first().rmse
+    nodes = boosting.fit(rows, ["a", "b"], "y", "id", SETTINGS, str(path))
+    return models.regression_metrics(models.Ensemble(nodes, name).transform(rows.dropna()), "y", "prediction").first().rmse
 
 
 def test_learns_an_interaction_with_falling_error(rows, tmp_path):
     errors = []
     for n in (1, 4, 12):
-        trees = models.load_ensemble(boosting.fit(rows, ["a", "b"], "y", "id", dataclasses.replace(SETTINGS, rounds=n), str(tmp_path)), "model")
-        errors.append(models.regression_metrics(models.Ensemble(trees).transform(rows.dropna()), "y", "prediction").first().rmse)
+        nodes = boosting.fit(rows, ["a", "b"], "y", "id", dataclasses.replace(SETTINGS, rounds=n), str(tmp_path))
+        errors.append(models.regression_metrics(models.Ensemble(nodes, "model").transform(rows.dropna()), "y", "prediction").first().rmse)
     assert errors == sorted(errors, reverse=True) and errors[-1] < 8
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from premia.operators import cleaning, drift, encoding, explain, models, profile, quantiles, splits, validation
+from premia.session import new_run_dir
 from premia.spec import APPLICANTS
 
 RAW = "record_id long, age int, sex string, bmi double, children int, smoker string, region string, charges double"
@@ -96,6 +97,31 @@ def test_exact_quantiles_match_numpy(spark):
     assert found["none"] == {"n": 0, "q": {0.25: None, 0.5: None, 0.75: None}}
 
 
+def test_quartiles_of_a_long_tail_take_three_scans(spark):
+    read = spark.sparkContext.accumulator(0)
+    n = 200_000
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    x = F.exp(F.randn(3) * 4)
+    path = new_run_dir(spark, "long-tail")
+    spark.range(0, n, 1, 4).select(x.alias("x")).write.parquet(path)
+    df = spark.read.parquet(path)
+    found = quantiles.exact_quantiles(df.mapInArrow(counted, "x double"), {"x": [0.25, 0.5, 0.75]})["x"]["q"]
+    values = df.toPandas()["x"]
+    assert all(math.isclose(found[p], np.quantile(values, p), rel_tol=1e-12) for p in found)
+    assert 2 * n <= read.value <= 3 * n
+
+
+def test_misplaced_ranks_are_still_found(spark):
+    df = spark.range(1000).select(F.col("id").cast("double").alias("x"))
+    assert quantiles._order_statistics(df, {"x": {3, 500, 998}}, {"x": [(400.0, 410.0), (405.0, 420.0), (700.0, 700.0)]}) == {
+        ("x", 3): 3.0, ("x", 500): 500.0, ("x", 998): 998.0}
+
+
 def test_errors_leave_out_rows_without_a_prediction(spark):
     rows = spark.createDataFrame([(10.0, 13.0), (20.0, 16.0), (30.0, None), (None, 5.0)], "actual double, predicted double")
     m = models.regression_metrics(rows, "actual", "predicted").first()
@@ -242,6 +268,44 @@ def test_mapping_as_json(spark, text, expected):
     assert got == expected
 
 
+def test_sampled_coalitions_are_exact_when_all_take_part():
+    rng = np.random.default_rng(5)
+    for m in (2, 3, 8):
+        v = rng.normal(size=2 ** m)  # any game
+        masks, W = explain.sampled_coalitions(m, 2 ** m)
+        assert len(masks) == 2 ** m
+        assert np.allclose(v[masks @ (1 << np.arange(m))] @ W, v @ explain.shapley_weights(m), atol=1e-9)
+
+
+def test_background_shap_of_forty_features(spark):
+    """A sum over features with one product: the product's value is shared by its two features."""
+    m, rng = 40, np.random.default_rng(6)
+    features, slope = [f"f{i}" for i in range(m)], rng.normal(size=40)
+    X, B = rng.normal(size=(3, m)), np.zeros((2, m))
+    df = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(X)], "id long, " + ", ".join(f"{f} double" for f in features))
+    out = explain.background_shap(df, "id", lambda x: x @ slope + 3 * x[:, 0] * x[:, 1], B, features, rows_per_chunk=1).toPandas()
+    found = np.array([out[out["id"] == i].set_index("feature")["shap"][features] for i in range(3)])
+    exact = X * slope
+    exact[:, :2] += 1.5 * X[:, :1] * X[:, 1:2]
+    assert np.allclose(found.sum(axis=1), exact.sum(axis=1), atol=1e-9)
+    assert np.abs(found - exact).max() < 0.05 * np.abs(exact).max()
+
+
+def test_ensembles_in_blocks_score_equally(spark):
+    rng = np.random.default_rng(8)
+    nodes = []
+    for t in range(7):
+        a, b, c = map(float, rng.normal(size=3))
+        nodes += [("r", t, 0, "x", a, 1, 2, 0.0, 9.0, 0.1 + t), ("r", t, 1, None, None, None, None, b, 4.0, 0.1 + t),
+                  ("r", t, 2, None, None, None, None, c, 5.0, 0.1 + t)]
+    nodes = spark.createDataFrame(nodes, "run_id string, tree_id int, node_id int, feature string, threshold double, left_id int, "
+                                         "right_id int, value double, cover double, tree_weight double")
+    df = spark.createDataFrame([(i, float(x)) for i, x in enumerate(rng.normal(size=50))] + [(50, None)], "id int, x double")
+    whole, parts = (sorted(map(tuple, models.score_ensemble(df, nodes, "r", most=most).collect())) for most in (1000, 6))
+    assert whole == parts and len(whole) == 51 and whole[-1] == (50, None, None)
+    assert [r.prediction for r in models.score_ensemble(df, nodes, "unknown").take(2)] == [0.0, 0.0]
+
+
 def test_tree_by_tree_background_shap_equals_whole_ensemble(spark):
     feats = APPLICANTS.features
     t1 = _tiny_tree()
