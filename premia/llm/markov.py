@@ -24,8 +24,9 @@ from premia.session import new_run_dir
 SLOTS = 1 << 12
 STATES = 8
 PASSES = 6
-#: Training cuts texts into stretches of so many words, each begun by the start distribution.
-STRETCH = 128
+#: Training counts texts in stretches of so many words, which read so many more on either side: by then the states
+#: hardly depend on where the reading began.  Scores are computed over whole texts.
+STRETCH, OVERLAP = 512, 32
 
 
 @dataclass
@@ -91,33 +92,55 @@ def _with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def _expected(tokens: np.ndarray, start: np.ndarray, size: np.ndarray, model: Model, totals: dict[str, np.ndarray]) -> None:
-    """Add the expected counts of some stretches, longest first."""
-    steps = int(size[0])
-    alive = np.searchsorted(-size, -np.arange(steps), side="left")  # stretches longer than t
+def _stretches(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, length, lead and core of the stretches of some texts, longest first; lead 0 begins a text.
+
+    The core is what a stretch counts; up to ``OVERLAP`` words before and after it only bring the states up to date.
+    """
+    cuts = -(-size // STRETCH)
+    text = np.repeat(np.arange(len(size)), cuts)
+    shift = (np.arange(len(text)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * STRETCH
+    lead, core = np.minimum(shift, OVERLAP), np.minimum(STRETCH, size[text] - shift)
+    length = lead + np.minimum(core + OVERLAP, size[text] - shift)
+    order = np.argsort(-length, kind="stable")
+    return (first[text] + shift - lead)[order], length[order], lead[order], core[order]
+
+
+def _expected(tokens: np.ndarray, start: np.ndarray, size: np.ndarray, lead: np.ndarray, core: np.ndarray, model: Model,
+              totals: dict[str, np.ndarray]) -> None:
+    """Add the expected counts of some stretches, longest first.  Arrays have a row for each state."""
+    alive = np.searchsorted(-size, -np.arange(int(size[0])), side="left")  # stretches longer than t
     seen = [tokens[start[:n] + t] for t, n in enumerate(alive)]
     move = model.move.astype(np.float32)
-    ahead, scale, now = [], [], None
+    onto, begin, chance = np.ascontiguousarray(move.T), model.start.astype(np.float32)[:, None], np.ascontiguousarray(model.emit.T)
+    ahead, scaled, now = [], [], None
     for t, n in enumerate(alive):
-        now = (model.start.astype(np.float32) if now is None else now[:n] @ move) * model.emit[seen[t]]
-        sums = now.sum(axis=1, keepdims=True)
-        now = now / sums
+        emit = chance.take(seen[t], axis=1)
+        now = (begin if now is None else onto @ now[:, :n]) * emit
+        sums = now.sum(axis=0)
+        now /= sums
+        emit /= sums
         ahead.append(now)
-        scale.append(sums)
-    back = np.ones((alive[-1], STATES), np.float32)
-    weights = [None] * steps
-    for t in range(steps - 1, -1, -1):
-        if len(back) < alive[t]:
-            back = np.concatenate([back, np.ones((alive[t] - len(back), STATES), np.float32)])
+        scaled.append(emit)
+    back = np.ones((STATES, alive[-1]), np.float32)
+    weights = [None] * len(alive)
+    for t in range(len(alive) - 1, -1, -1):
+        n = alive[t]
+        if back.shape[1] < n:
+            back = np.concatenate([back, np.ones((STATES, n - back.shape[1]), np.float32)], axis=1)
+        counted = (lead[:n] <= t) & (t < lead[:n] + core[:n])
         weights[t] = ahead[t] * back
+        onward = scaled[t] * back
+        back = move @ onward
+        if not counted.all():
+            weights[t] *= counted
+            onward *= counted
         if t:
-            onward = model.emit[seen[t]] * back / scale[t]
-            totals["move"] += ahead[t - 1][: alive[t]].T @ onward
-            back = onward @ move.T
-    totals["start"] += weights[0].sum(axis=0)
-    seen, weights = np.concatenate(seen), np.concatenate(weights)
+            totals["move"] += ahead[t - 1][:, :n] @ onward.T
+    totals["start"] += weights[0][:, lead == 0].sum(axis=1)
+    seen, weights = np.concatenate(seen), np.concatenate(weights, axis=1)
     for k in range(STATES):
-        totals["emit"][:, k] += np.bincount(seen, weights=weights[:, k], minlength=len(model.emit))
+        totals["emit"][:, k] += np.bincount(seen, weights=weights[k], minlength=len(model.emit))
 
 
 def _gather(block: Block, answers: dict[int, tuple[np.ndarray, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,15 +163,9 @@ def _one_pass(blocks: DataFrame, answers: DataFrame, counts: Counts, buckets: in
         totals = {"start": np.zeros(STATES), "move": np.zeros((STATES, STATES)), "emit": np.zeros(model.emit.shape)}
         tokens, first = _with_ends(block)
         learn = np.flatnonzero(block.kept.column(0).to_numpy(zero_copy_only=False))
-        begin, size = first[learn], first[learn + 1] - first[learn]
-        cuts = -(-size // STRETCH)
-        text = np.repeat(np.arange(len(learn)), cuts)
-        shift = (np.arange(len(text)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * STRETCH
-        start, length = begin[text] + shift, np.minimum(STRETCH, size[text] - shift)
-        order = np.argsort(-length, kind="stable")
-        for i in range(0, len(order), 4096):
-            part = order[i: i + 4096]
-            _expected(tokens, start[part], length[part], model, totals)
+        stretches = _stretches(first[learn], first[learn + 1] - first[learn])
+        for i in range(0, len(stretches[0]), 2048):
+            _expected(tokens, *(x[i: i + 2048] for x in stretches), model, totals)
         emit = totals["emit"]
         sums = np.concatenate([totals["start"], (totals["move"] * model.move).ravel(), emit[-1], emit.sum(axis=0)])
         learned = np.repeat(block.kept.column(0).to_numpy(zero_copy_only=False), np.diff(first))
@@ -176,12 +193,13 @@ def _text_scores(tokens: np.ndarray, first: np.ndarray, model: Model) -> np.ndar
     size = np.diff(first)
     order = np.argsort(-size, kind="stable")
     begin, size = first[:-1][order], size[order]
+    onto, chance = np.ascontiguousarray(model.move.T), np.ascontiguousarray(model.emit.T)
     scores, now = np.zeros(len(order)), None
     alive = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
     for t, n in enumerate(alive):
-        now = (model.start if now is None else now[:n] @ model.move) * model.emit[tokens[begin[:n] + t]]
-        sums = now.sum(axis=1)
-        now /= sums[:, None]
+        now = (model.start[:, None] if now is None else onto @ now[:, :n]) * chance.take(tokens[begin[:n] + t], axis=1)
+        sums = now.sum(axis=0)
+        now /= sums
         scores[:n] += np.log10(sums)
     out = np.empty(len(order))
     out[order] = scores

@@ -138,6 +138,34 @@ def test_text_score_is_the_sum_over_all_state_paths():
     assert np.allclose(markov._text_scores(tokens, first, model), np.log10(paths))
 
 
+def test_expected_counts_match_a_plain_recursion_over_whole_texts():
+    """Texts of one to 2,000 words: stretches of long ones count each word and each transition once, those at their seams too."""
+    rng = np.random.default_rng(3)
+    k, v, sizes = markov.STATES, 50, np.array([1, 2, 511, 512, 513, 545, 2000])
+    model = markov.Model(rng.dirichlet(np.ones(k)), rng.dirichlet(np.ones(k), k), rng.dirichlet(np.ones(v), k).T)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    tokens = rng.integers(0, v, first[-1])
+    plain = {"start": np.zeros(k), "move": np.zeros((k, k)), "emit": np.zeros((v, k))}
+    for begin, end in zip(first[:-1], first[1:]):
+        chance = model.emit[tokens[begin:end]]
+        ahead, back = np.zeros((end - begin, k)), np.ones((end - begin, k))
+        for t in range(end - begin):
+            ahead[t] = (model.start if t == 0 else ahead[t - 1] @ model.move) * chance[t]
+            ahead[t] /= ahead[t].sum()
+        for t in range(end - begin - 2, -1, -1):
+            back[t] = model.move @ (chance[t + 1] * back[t + 1])
+            back[t] /= back[t].sum()
+            both = ahead[t][:, None] * model.move * (chance[t + 1] * back[t + 1])
+            plain["move"] += both / both.sum()
+        shares = ahead * back / (ahead * back).sum(axis=1, keepdims=True)
+        plain["start"] += shares[0]
+        np.add.at(plain["emit"], tokens[begin:end], shares)
+    found = {name: np.zeros_like(x) for name, x in plain.items()}
+    markov._expected(tokens, *markov._stretches(first[:-1], sizes), model, found)
+    found["move"] *= model.move
+    assert all(np.allclose(found[name], x, rtol=1e-3, atol=1e-3) for name, x in plain.items())
+
+
 def test_training_tells_two_vocabularies_apart(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choice(["uno", "dos", "tres"] if i % 2 else ["one", "two", "three"]) for _ in range(30))) for i in range(200)]
