@@ -77,9 +77,12 @@ def _by_state(counts: np.ndarray) -> dict[str, pa.Array]:
 
 def _matrix(table: pa.Table) -> np.ndarray:
     """The counts by state of the words of a table, which has their counts as ``n``."""
-    shares = np.stack([table.column(f"s{k}").to_numpy() for k in range(STATES - 1)], axis=1) / 65535
-    shares = np.concatenate([shares, np.maximum(1 - shares.sum(axis=1, keepdims=True), 0)], axis=1)
-    return shares * table.column("n").to_numpy()[:, None]
+    shares = np.empty((STATES, table.num_rows))
+    for k in range(STATES - 1):
+        np.divide(table.column(f"s{k}").to_numpy(), 65535, out=shares[k])
+    shares[-1] = np.maximum(1 - shares[:-1].sum(axis=0), 0)
+    shares *= table.column("n").to_numpy()
+    return shares.T
 
 
 def _with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -110,37 +113,36 @@ def _expected(tokens: np.ndarray, start: np.ndarray, size: np.ndarray, lead: np.
               totals: dict[str, np.ndarray]) -> None:
     """Add the expected counts of some stretches, longest first.  Arrays have a row for each state."""
     alive = np.searchsorted(-size, -np.arange(int(size[0])), side="left")  # stretches longer than t
-    seen = [tokens[start[:n] + t] for t, n in enumerate(alive)]
+    at = np.concatenate([[0], np.cumsum(alive)])
+    seen = np.concatenate([tokens[start[:n] + t] for t, n in enumerate(alive)])
     move = model.move.astype(np.float32)
-    onto, begin, chance = np.ascontiguousarray(move.T), model.start.astype(np.float32)[:, None], np.ascontiguousarray(model.emit.T)
-    ahead, scaled, now = [], [], None
+    onto, before = np.ascontiguousarray(move.T), model.start.astype(np.float32)[:, None]
+    chance = np.ascontiguousarray(model.emit.T).take(seen, axis=1)
+    states = np.empty_like(chance)
     for t, n in enumerate(alive):
-        emit = chance.take(seen[t], axis=1)
-        now = (begin if now is None else onto @ now[:, :n]) * emit
-        sums = now.sum(axis=0)
-        now /= sums
-        emit /= sums
-        ahead.append(now)
-        scaled.append(emit)
+        now, emit = states[:, at[t]: at[t + 1]], chance[:, at[t]: at[t + 1]]
+        np.multiply(onto @ states[:, at[t - 1]: at[t - 1] + n] if t else before, emit, out=now)
+        scale = 1 / now.sum(axis=0)
+        now *= scale
+        emit *= scale
     back = np.ones((STATES, alive[-1]), np.float32)
-    weights = [None] * len(alive)
     for t in range(len(alive) - 1, -1, -1):
         n = alive[t]
         if back.shape[1] < n:
             back = np.concatenate([back, np.ones((STATES, n - back.shape[1]), np.float32)], axis=1)
-        counted = (lead[:n] <= t) & (t < lead[:n] + core[:n])
-        weights[t] = ahead[t] * back
-        onward = scaled[t] * back
+        now, onward = states[:, at[t]: at[t + 1]], chance[:, at[t]: at[t + 1]]
+        now *= back
+        onward *= back
         back = move @ onward
+        counted = (lead[:n] <= t) & (t < lead[:n] + core[:n])
         if not counted.all():
-            weights[t] *= counted
+            now *= counted
             onward *= counted
         if t:
-            totals["move"] += ahead[t - 1][:, :n] @ onward.T
-    totals["start"] += weights[0][:, lead == 0].sum(axis=1)
-    seen, weights = np.concatenate(seen), np.concatenate(weights, axis=1)
+            totals["move"] += states[:, at[t - 1]: at[t - 1] + n] @ onward.T
+    totals["start"] += states[:, : alive[0]][:, lead == 0].sum(axis=1)
     for k in range(STATES):
-        totals["emit"][:, k] += np.bincount(seen, weights=weights[k], minlength=len(model.emit))
+        totals["emit"][:, k] += np.bincount(seen, weights=states[k], minlength=len(model.emit))
 
 
 def _gather(block: Block, answers: dict[int, tuple[np.ndarray, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
