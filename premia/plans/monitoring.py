@@ -201,9 +201,12 @@ def rmse_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_error_report(spark: SparkSession, data_dir: str, version: str = "5") -> DataFrame:
-    """Production-model error on labelled feedback by smoker and region (lower-cased, trimmed)."""
+    """Production-model error on labelled feedback by smoker and region (lower-cased, trimmed).
+
+    Events that lack their prediction have no error and aren't counted.
+    """
     start(spark)
-    lab = labelled_predictions(spark, data_dir).where(F.col("model_version") == version)
+    lab = labelled_predictions(spark, data_dir).where((F.col("model_version") == version) & F.col("served_charge").isNotNull())
     v = F.try_parse_json(mapping_as_json(F.col("input_features")))
     seg = lab.select(F.lower(F.trim(F.try_variant_get(v, "$.smoker", "string"))).alias("smoker"),
                      F.lower(F.trim(F.try_variant_get(v, "$.region", "string"))).alias("region"),
