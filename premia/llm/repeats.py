@@ -2,11 +2,12 @@
 
 A suffix array of the whole corpus would be many times its size, so only some suffixes are sorted.  Every
 stretch of ``LENGTH`` bytes picks one place by its contents alone: the smallest hash among its substrings of half
-that length.  Equal stretches pick the same place, so the suffixes from picked places, sorted by their leading
-bytes, bring all repeats together.  The suffixes are dealt out by sampled splitters and sorted in each range;
-comparing neighbours tells which places repeat with everything around them.  Places where a repeat begins or
-ends, and those at the ends of a range, whose neighbours are elsewhere, go on to a comparison stretch by stretch.
-Leading bytes are compared by 64-bit hashes.
+that length.  Equal stretches pick the same place, so the sorted suffixes from picked places bring all repeats together.
+
+Sampled splitters deal the suffixes to ranges by their leading bytes.  Each range is sorted by multikey quicksort:
+by the leading bytes, then by hashes of half a stretch and of all bytes that count, which stand for the rest of the text.
+Neighbours are compared, also across the ends of ranges.  That tells which places repeat with everything around
+them; places where a repeat begins or ends go on to a comparison stretch by stretch.
 
 Lengths can also be counted in words: then a hash of each word takes the place of a byte.
 """
@@ -15,7 +16,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -23,9 +25,14 @@ from premia.llm.bytewords import BLANKS, FACTOR, INVERSE, LOWER, _power_table, m
 from premia.llm.stored import stored
 
 LENGTH = 400
-_RUNS = "lead long, span long, id long, mark long, start int, size int, folded boolean"
+#: Bytes of text whose suffixes are sorted in one range, about.
+RANGE_BYTES = 128 << 20
+_RUNS = "head long, lead long, span long, id long, mark long, start int, size int, folded boolean"
+_JUDGED = "id long, mark long, start int, size int, state int, place long, lead long, span long"
 #: What is known of a run of stretches: compare each one; all repeat; all repeat, and others compare with them.
 OPEN, REPEATED, LENDING = 1, 2, 3
+#: The first and the last suffix of a range: it has no match there; it is judged already, and others compare with it.
+ALONE, MET = 4, 5
 
 
 class _Hashes:
@@ -73,9 +80,19 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1: n])
 
 
+def _leading(raw: np.ndarray, at: np.ndarray, most: int) -> np.ndarray:
+    """Numbers in the order of the suffixes there: from up to eight leading bytes, or from the first word's hash."""
+    if raw.dtype != np.uint8:
+        return raw[at].view(np.int64)
+    head = np.zeros(len(at), np.uint64)
+    for i in range(min(8, most)):
+        head |= raw[at + i].astype(np.uint64) << np.uint64(56 - 8 * i)
+    return (head ^ np.uint64(1 << 63)).view(np.int64)
+
+
 def _runs(raw: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """Neighbouring stretches that pick the same place, with the hash there and that of all their bytes."""
-    empty = {k: np.zeros(0, np.int64) for k in ("lead", "span", "row", "start", "size", "folded")}
+    empty = {k: np.zeros(0, np.int64) for k in ("head", "lead", "span", "row", "start", "size", "folded")}
     size = np.diff(offsets) - length + 1
     if not (size > 0).any():
         return empty
@@ -96,7 +113,7 @@ def _runs(raw: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.nda
     heads = np.flatnonzero(np.concatenate([[True], (picked[1:] != picked[:-1]) | (valid[1:] != valid[:-1] + 1)]))
     start, count = valid[heads], np.diff(np.append(heads, len(valid)))
     row = np.searchsorted(offsets, start, side="right") - 1
-    return {"lead": grams[picked[heads]].view(np.int64), "span": hashes.of(start, start + count - 1 + length).view(np.int64), "row": row,
+    return {"head": _leading(raw, picked[heads], half), "lead": grams[picked[heads]].view(np.int64), "span": hashes.of(start, start + count - 1 + length).view(np.int64), "row": row,
             "start": start - offsets[row], "size": count, "folded": np.logical_or.reduceat(first[valid] != last[valid], heads)}
 
 
@@ -107,50 +124,62 @@ def _scan(length: int, words: bool):
                 found = _runs(*_units(part.column(2), words), length)
                 at = pa.array(found["row"])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found["lead"]), pa.array(found["span"]), part.column(0).take(at), part.column(1).take(at),
+                    [pa.array(found["head"]), pa.array(found["lead"]), pa.array(found["span"]), part.column(0).take(at), part.column(1).take(at),
                      pa.array(found["start"].astype(np.int32)), pa.array(found["size"].astype(np.int32)), pa.array(found["folded"].astype(bool))],
-                    names=["lead", "span", "id", "mark", "start", "size", "folded"])
+                    names=["head", "lead", "span", "id", "mark", "start", "size", "folded"])
 
     return run
 
 
+def multikey_quicksort(keys: list[np.ndarray], small: int = 1 << 12) -> np.ndarray:
+    """Order of rows by several keys: parted in three around a pivot, and what equals it goes on with the next key."""
+    out, todo = [], [(np.arange(len(keys[0])), 0)]
+    while todo:
+        part, depth = todo.pop()
+        if depth == len(keys) or len(part) < 2:
+            out.append(part)
+        elif len(part) <= small:
+            out.append(part[np.lexsort([k[part] for k in reversed(keys[depth:])])])
+        else:
+            x = keys[depth][part]
+            some = np.sort(x[:: -(-len(x) // 64)])
+            pivot = some[len(some) // 2]
+            todo += [(part[x > pivot], depth), (part[x == pivot], depth + 1), (part[x < pivot], depth)]
+    return np.concatenate(out)
+
+
 def _judge(batches):
-    """Compare each sorted suffix with its neighbours; batches overlap as little as their order allows."""
-
-    def told(table: pa.Table, at_edge_before: bool, at_edge_after: bool) -> pa.RecordBatch:
-        lead, span = table.column("lead").to_numpy(), table.column("span").to_numpy()
-        n = len(lead)
-        new_lead = np.concatenate([[True], lead[1:] != lead[:-1]])
-        new_span = new_lead | np.concatenate([[True], span[1:] != span[:-1]])
-        group, same = np.cumsum(new_lead) - 1, np.cumsum(new_span) - 1
-        members, copies, kinds = np.bincount(group), np.bincount(same), np.bincount(group[new_span])
-        unsure = np.zeros(len(members), dtype=bool)
-        unsure[0] |= at_edge_before
-        unsure[-1] |= at_edge_after
-        folded = table.column("folded").to_numpy()
-        mixed = (kinds[group] > 1) | unsure[group]
-        state = np.where(copies[same] > 1, np.where((new_span & mixed) | folded, LENDING, REPEATED),
-                         np.where((members[group] > 1) | unsure[group] | folded, OPEN, 0))
-        keep = pa.array(np.flatnonzero(state))
-        out = table.select(["id", "mark", "start", "size"]).append_column("state", pa.array(state.astype(np.int32))).take(keep)
-        return out.combine_chunks()
-
-    begun = False
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if not len(batch):
-            continue
-        held = table if held is None else pa.concat_tables([held, table])
-        if held.num_rows < 1 << 17:
-            continue
-        lead = held.column("lead").to_numpy()
-        cut = int(np.searchsorted(lead, lead[-1]))  # the last group may go on
-        whole = cut == 0
-        yield from told(held if whole else held.slice(0, cut), not begun or whole, whole).to_batches()
-        held, begun = (None, False) if whole else (held.slice(cut), True)
-    if held is not None:
-        yield from told(held, not begun, True).to_batches()
+    """Sort the suffixes of a range and compare neighbours; the first and the last also go out to meet other ranges."""
+    batches = [b for b in batches if len(b)]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    order = multikey_quicksort([table.column(c).to_numpy() for c in ("head", "lead", "span")])
+    lead, span, folded = (table.column(c).to_numpy()[order] for c in ("lead", "span", "folded"))
+    new_lead = np.concatenate([[True], lead[1:] != lead[:-1]])
+    new_span = new_lead | np.concatenate([[True], span[1:] != span[:-1]])
+    group, same = np.cumsum(new_lead) - 1, np.cumsum(new_span) - 1
+    members, copies, kinds = np.bincount(group), np.bincount(same), np.bincount(group[new_span])
+    at_edge = (group == 0) | (group == group[-1])
+    state = np.where(copies[same] > 1, np.where((new_span & ((kinds[group] > 1) | at_edge)) | folded, LENDING, REPEATED),
+                     np.where((members[group] > 1) | folded, OPEN, 0))
+    ends = np.unique([0, len(order) - 1])
+    known, places = np.flatnonzero(state), 2 * TaskContext.get().partitionId() + np.arange(len(ends))
+    for at, code, edge in ((known, state[known], False), (ends, np.where(state[ends] == 0, ALONE, MET), True)):
+        out = table.select(["id", "mark", "start", "size"]).take(pa.array(order[at])).append_column("state", pa.array(code.astype(np.int32)))
+        for name, values in (("place", places), ("lead", lead[ends]), ("span", span[ends])):
+            out = out.append_column(name, pa.array(values) if edge else pa.nulls(len(at), pa.int64()))
+        yield from out.combine_chunks().to_batches()
+
+
+def _across_ranges(judged: DataFrame) -> DataFrame:
+    """What ``_judge`` found, with suffixes that are alone in their range judged by the ends of the ranges beside it."""
+    order = Window.partitionBy(F.lit(1)).orderBy("place")  # at most two rows for each range
+    same = lambda c: F.lag(c).over(order).eqNullSafe(F.col(c)) | F.lead(c).over(order).eqNullSafe(F.col(c))
+    ends = judged.where(F.col("state").isin(ALONE, MET)).withColumns({"copied": same("span"), "met": same("lead")})
+    told = ends.where((F.col("state") == ALONE) & F.col("met")).withColumn("state", F.when(F.col("copied") & F.col("met"), LENDING).otherwise(OPEN))
+    columns = ["id", "mark", "start", "size", "state"]
+    return judged.where(~F.col("state").isin(ALONE, MET)).select(columns).union(told.select(columns))
 
 
 def _stretches(length: int, words: bool):
@@ -202,10 +231,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", carry: list[str] | None
     rows = docs.select(*marks, body.alias("body"))
     long_enough = rows.where(F.octet_length("body") >= length)
 
-    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    size = long_enough.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES + 1)
     suffixes = long_enough.mapInArrow(_scan(length, words), _RUNS)
-    dealt = suffixes.repartitionByRange(partitions, "lead", "span", "id", "start").sortWithinPartitions("lead", "span", "id", "start")
-    judged = stored(dealt.mapInArrow(_judge, "id long, mark long, start int, size int, state int"), "repeats")
+    dealt = suffixes.repartitionByRange(ranges, "head", "lead", "span", "id", "start")
+    judged = _across_ranges(stored(dealt.mapInArrow(_judge, _JUDGED), "repeats"))
 
     unclear = judged.where(F.col("state") != REPEATED).distinct()
     lists = unclear.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size", "state")).alias("runs"))

@@ -221,6 +221,31 @@ def test_repeats_match_a_count_of_every_stretch(spark, length):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
 
 
+def test_suffixes_are_sorted_by_one_key_after_the_other():
+    rng = np.random.default_rng(2)
+    keys = [np.where(rng.random(30_000) < 0.5, 7, rng.integers(-9, 9, 30_000)), rng.integers(0, 50, 30_000), rng.integers(-(1 << 62), 1 << 62, 30_000)]
+    order = repeats.multikey_quicksort(keys, small=16)
+    assert sorted(order) == list(range(30_000))
+    assert all((k[order] == k[np.lexsort(keys[::-1])]).all() for k in keys)
+    texts = [b"abcdefgh", b"abcdefgz", b"ab\xc3\xa9defg", b"b       ", b"\xe6\xbd\xae     "]
+    raw = np.frombuffer(b"".join(texts), np.uint8)
+    assert (np.diff(repeats._leading(raw, np.arange(5) * 8, 200)) > 0).all()
+
+
+@pytest.mark.parametrize("ranges", [1, 40])
+def test_repeats_are_found_across_the_ends_of_ranges(spark, ranges):
+    rng = random.Random(3)
+    twice = ["".join(rng.choice("abcdefghij") for _ in range(30)) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate(twice + twice)] + [(500 + i, "".join(rng.choice("klmnop") for _ in range(30))) for i in range(20)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+    try:
+        found = {r.doc_id: r.n_removed for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=30).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {i: 30 if i < 500 else 0 for i, _ in rows}
+
+
 def test_repeats_of_words_match_a_count_of_every_window(spark):
     rng = random.Random(8)
     parts = [prose(rng, rng.randint(1, 12)) for _ in range(9)] + ["潮と塩の話", "ore潮"]
