@@ -35,7 +35,8 @@ def test_feedback_errors_and_features(spark, odd_dir):
     assert key(got.prediction_id, got.submitted_at, got.signed_error) == key(
         want.prediction_id, want.submitted_at.dt.tz_localize(None), want.actual_charge - want.predicted_charge)
     assert np.allclose(got.error, got.signed_error.abs())
-    texts = lambda ids, found: sorted((i, json.dumps(f, sort_keys=True)) for i, f in zip(ids, found))
+    number = lambda f: json.loads(json.dumps(f), parse_int=float)  # 35 and 35.0 are one number
+    texts = lambda ids, found: sorted((i, json.dumps(number(f), sort_keys=True)) for i, f in zip(ids, found))
     assert texts(got.prediction_id, [json.loads(t) if isinstance(t, str) else None for t in got.features_json]) == texts(
         want.prediction_id, [plain.mapping(t) for t in want.input_features])
 
