@@ -229,7 +229,8 @@ def test_suffixes_are_sorted_by_one_key_after_the_other():
     assert all((k[order] == k[np.lexsort(keys[::-1])]).all() for k in keys)
     texts = [b"abcdefgh", b"abcdefgz", b"ab\xc3\xa9defg", b"b       ", b"\xe6\xbd\xae     "]
     raw = np.frombuffer(b"".join(texts), np.uint8)
-    assert (np.diff(repeats._leading(raw, np.arange(5) * 8, 200)) > 0).all()
+    leading = repeats._leading(raw, np.arange(5) * 8, 200)
+    assert (leading[1:] > leading[:-1]).all()
 
 
 @pytest.mark.parametrize("ranges", [1, 40])
