@@ -52,7 +52,8 @@ def test_forest_beats_the_line_and_repeats(spark, medium_dir, scaled):
     for _ in range(2):
         got = modelling.fit_random_forest(spark, medium_dir).toPandas().set_index("record_id").sort_index()
         assert list(got.index) == list(test.index)
-        assert got.prediction.between(train.charges.min(), train.charges.max()).all()
+        rounding = 1e-12 * train.charges.max()  # of the means over leaves and trees
+        assert got.prediction.between(train.charges.min() - rounding, train.charges.max() + rounding).all()
         errors.append(rmse(test.charges, got.prediction))
     x = np.column_stack([np.ones(len(train)), train[FEATURES].to_numpy(float)])
     w = np.linalg.lstsq(x, train.charges.to_numpy(), rcond=None)[0]
