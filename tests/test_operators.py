@@ -321,3 +321,11 @@ def test_tree_by_tree_background_shap_equals_whole_ensemble(spark):
     a = whole.sort_values(["id", "feature"]).reset_index(drop=True)
     b = split.sort_values(["id", "feature"]).reset_index(drop=True)
     assert np.allclose(a["shap"], b["shap"], atol=1e-9) and np.allclose(a["base_value"], b["base_value"])
+
+
+def test_request_bodies_are_parsed_once(spark, capsys):
+    from premia.operators import encoding, validation
+    requests = spark.createDataFrame([("a", "{}")], "request_id string, body string")
+    encoding.featurize(validation.validate_requests(requests)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1
