@@ -181,7 +181,7 @@ def windowed_counters_with_watermark(spark: SparkSession, data_dir: str, out_dir
                         "requests", "failures", "feedback")
     sink = os.path.join(out_dir, "counters")
     drain(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
-          os.path.join(out_dir, "_checkpoint"))
+          os.path.join(out_dir, "_checkpoint"), spark)
     return spark.read.parquet(sink)
 
 

@@ -74,12 +74,22 @@ def each_row_once(stream: DataFrame, keys: list[str], time: str, out_dir: str, w
     return stream.writeStream.foreachBatch(run)
 
 
-def drain(writer, checkpoint: str):
+def drain(writer, checkpoint: str, spark: SparkSession | None = None):
     """Start with an available-now trigger and wait: processes everything present, then stops.
 
-    A rerun with the same checkpoint resumes after the last committed batch.
+    A rerun with the same checkpoint resumes after the last committed batch.  With ``spark``, the state is dealt over
+    as many partitions as tasks run at once.  Each partition is saved in every micro-batch, which takes longer than the
+    work itself where there are many small micro-batches.
     """
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    setting = "spark.sql.shuffle.partitions"
+    before = spark and spark.conf.get(setting)
+    try:
+        if spark:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()  # the query keeps the settings of its start
+    finally:
+        if spark:
+            spark.conf.set(setting, before)
     q.awaitTermination()
     return q
 

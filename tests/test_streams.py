@@ -46,6 +46,14 @@ def test_a_repeated_micro_batch_gives_the_same_rows(spark):
     assert len(second) == 1 and fresh(rows, 1) == second and fresh(rows, 2) == []
 
 
+def test_windowed_counters_keep_one_state_partition_a_task(spark, small_dir, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.windowed_counters_with_watermark(spark, small_dir, str(tmp_path))
+    state = spark.read.format("state-metadata").load(f"{tmp_path}/_checkpoint").collect()
+    assert {r.numPartitions for r in state} == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_model_refresh_switches_at_a_batch_boundary(spark, small_dir):
     out = jobs.streaming_model_refresh(spark, small_dir)
     versions = {r["model_version"] for r in out.select("model_version").distinct().collect()}
