@@ -52,12 +52,15 @@ def fresh_rows(batch: DataFrame, batch_id: int, seen: str, keys: list[str], time
     day = F.coalesce(F.to_date(f"now.{time}"), F.lit("1970-01-01").cast("date"))
     rows = batch.dropDuplicates(keys).alias("now").persist()
     fresh = rows
+    days = [r[0] for r in rows.select(day).distinct().collect()]
     if exists(spark, seen):
-        days = [r[0] for r in rows.select(day).distinct().collect()]
         before = spark.read.parquet(seen).where((F.col("batch") < batch_id) & F.col("event_day").isin(days)).alias("before")
         same = [F.col(f"before.{k}").eqNullSafe(F.col(f"now.{k}")) for k in keys]
         fresh = rows.join(before, reduce(and_, same, F.col("before.event_day") == day), "left_anti").persist()
-    fresh.select(*keys, day.alias("event_day")).write.mode("overwrite").partitionBy("event_day").parquet(batch_path(seen, batch_id))
+    # every task that holds rows of a day writes a file for it, so the keys of a day meet in few of them
+    shares = -(-spark.sparkContext.defaultParallelism // max(len(days), 1))
+    dealt = fresh.select(*keys, day.alias("event_day")).repartition("event_day", F.pmod(F.xxhash64(*keys), F.lit(shares)))
+    dealt.write.mode("overwrite").partitionBy("event_day").parquet(batch_path(seen, batch_id))
     if fresh is not rows:
         rows.unpersist()
     return fresh

@@ -54,6 +54,12 @@ def test_windowed_counters_keep_one_state_partition_a_task(spark, small_dir, tmp
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_keys_of_a_day_lie_in_few_files(spark, tmp_path):
+    rows = spark.range(4000).select("id", F.timestamp_seconds(F.col("id") % 10 * 86400).alias("at")).repartition(16)
+    assert fresh_rows(rows, 0, str(tmp_path / "seen"), ["id"], "at").count() == 4000
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 10 + spark.sparkContext.defaultParallelism
+
+
 def test_model_refresh_switches_at_a_batch_boundary(spark, small_dir):
     out = jobs.streaming_model_refresh(spark, small_dir)
     versions = {r["model_version"] for r in out.select("model_version").distinct().collect()}
