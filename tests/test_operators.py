@@ -329,3 +329,15 @@ def test_request_bodies_are_parsed_once(spark, capsys):
     encoding.featurize(validation.validate_requests(requests)).explain()
     plan = capsys.readouterr().out
     assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1
+
+
+def test_background_shap_of_a_path_with_thirty_features(spark):
+    """A leaf that thirty features must let through has too many coalitions to try; each feature gets an equal share."""
+    m = 30
+    features, inner, size = [f"f{i}" for i in range(m)], np.arange(0, 2 * m, 2), 2 * m + 1
+    left, right, threshold, value = np.full(size, -1), np.full(size, -1), np.full(size, np.nan), np.zeros(size)
+    left[inner], right[inner], threshold[inner], value[2 * m] = inner + 1, inner + 2, 0.5, 60.0
+    tree = models.Tree(1.0, [features[i // 2] if i in inner else None for i in range(size)], threshold, left, right, value, np.ones(size))
+    df = spark.createDataFrame([(1, *[1.0] * m)], "id long, " + ", ".join(f"{f} double" for f in features))
+    out = explain.background_shap_trees(df, "id", [tree], np.zeros((3, m)), features).toPandas()
+    assert np.allclose(out["shap"], 2.0) and np.allclose(out["base_value"], 0.0)
