@@ -1,9 +1,11 @@
 """Operators on small rows built here, odd rows included."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premia.operators import cleaning, drift, encoding, explain, models, profile, quantiles, splits, validation
@@ -341,3 +343,23 @@ def test_background_shap_of_a_path_with_thirty_features(spark):
     df = spark.createDataFrame([(1, *[1.0] * m)], "id long, " + ", ".join(f"{f} double" for f in features))
     out = explain.background_shap_trees(df, "id", [tree], np.zeros((3, m)), features).toPandas()
     assert np.allclose(out["shap"], 2.0) and np.allclose(out["base_value"], 0.0)
+
+
+def test_a_growing_reference_is_counted_anew_only_when_its_ranges_widen(spark):
+    from premia.operators import drift
+    make = lambda *values: spark.createDataFrame([(v, 1.0) for v in values], "a double, b double")
+    parts, reads = [make(0.0, 3.0, 10.0, None)], []
+
+    def table():
+        reads.append(len(parts))
+        return reduce(DataFrame.union, parts)
+
+    grown = drift.GrowingReference(table, ["a", "b"])
+    for batch, again in ((make(4.0, 4.0, None), False), (make(5.0, 20.0), True), (make(19.0), False)):
+        parts.append(batch)
+        before = len(reads)
+        grown.add(batch)
+        assert (len(reads) > before) == again
+        whole = reduce(DataFrame.union, parts)
+        assert grown.bins == drift.fit_bins(whole, ["a", "b"])
+        assert grown.counts == drift.reference_counts(whole, grown.bins)
