@@ -1,28 +1,32 @@
 """Gradient-boosted regression trees with squared loss, on tables of any size.
 
-Each tree is fitted to what the trees before it leave over.  While a node has many rows, its split is found from counts
-and sums for each bin of each feature, added up over all tasks; once every open node fits in memory, its rows meet in one
-task, which grows the rest of its branch.  Several models that leave out different rows (the folds of a cross-validation) grow
-side by side in the same passes.
+Each tree is fitted to what the trees before it leave over.  Splits are found from counts and sums for each bin of each
+feature, a level of the tree at a time.  Of a large table every task holds a part in memory and sends only these sums; a
+small one is held by one task, which grows many trees in one go.  Several models that leave out different rows (the folds of
+a cross-validation) grow side by side in the same passes.
 
-Residuals are saved every few rounds.  That keeps a pass short, and a fit that was stopped goes on from there.
+Residuals are saved every few rounds, so that a fit that was stopped goes on from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premia.sources.ledger import Ledger
 
 BINS = 256
-#: Rows of a node that one task can hold.
-LOCAL_ROWS = 200_000
+#: Rows, counted for each model, up to which one task grows the trees alone.
+LOCAL_ROWS = 500_000
+#: Rows that are worked on at once, and most rows that are dealt to a task.
+BLOCK_ROWS, TASK_ROWS = 100_000, 4_000_000
 SAVE_EVERY = 50
 NODES = ("run_id string, tree_id int, node_id int, feature string, threshold double, left_id int, right_id int, value double, "
          "cover double, tree_weight double")
@@ -58,12 +62,13 @@ class Tree:
         self.value, self.cover = np.zeros(size), np.zeros(size)
 
     def walk(self, codes: np.ndarray) -> np.ndarray:
-        """The node where each row's path ends."""
-        at, rows = np.zeros(len(codes), np.int64), np.arange(len(codes))
-        for _ in range(self.depth):
-            feature = self.feature[at]
-            below = 2 * at + 2 - (codes[rows, feature] <= self.cut[at])
-            at = np.where(feature >= 0, below, at)
+        """The node where each row's path ends; ``codes`` has a line for each feature."""
+        ends = self.feature < 0
+        line = np.where(ends, 0, self.feature) * codes.shape[1]
+        cut, below = np.where(ends, BINS, self.cut), np.where(ends, np.arange(len(ends)), 2 * np.arange(len(ends)) + 1)
+        at, rows, cells = np.zeros(codes.shape[1], np.int64), np.arange(codes.shape[1]), codes.ravel()
+        while not ends[at].all():
+            at = below[at] + (cells[line[at] + rows] > cut[at])
         return at
 
     def split(self, nodes: np.ndarray, columns: np.ndarray, counts: np.ndarray, sums: np.ndarray, s: Settings) -> None:
@@ -83,122 +88,158 @@ class Tree:
             self.cover[2 * nodes + side], self.value[2 * nodes + side] = count, total / (count + s.pull)
 
 
-def _histogram(codes: np.ndarray, place: np.ndarray, left: np.ndarray, columns: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of rows and sums of what is ``left``, by place, column and bin."""
-    cells = [place * BINS + codes[:, c] for c in columns]
-    shape = (places, BINS)
-    return (np.stack([np.bincount(c, minlength=places * BINS).reshape(shape) for c in cells], axis=1).astype(float),
-            np.stack([np.bincount(c, weights=left, minlength=places * BINS).reshape(shape) for c in cells], axis=1))
+@dataclass
+class Block:
+    """Some rows of the table, lying column by column."""
 
+    codes: np.ndarray  # by feature
+    left: np.ndarray  # by model: what its trees leave over so far
+    drawn: np.ndarray  # by round until the next save: a bit for each row that the round's trees are fitted on
+    fold: np.ndarray
 
-def _edges(rows: DataFrame, features: list[str]) -> list[np.ndarray]:
-    """For each feature up to 255 of its values, which cut it into bins of about equal size."""
+    def less(self, trees: list[Tree], rate: float) -> Block:
+        """The same rows after one more tree of every model."""
+        return replace(self, left=np.stack([left - rate * tree.value[tree.walk(self.codes)] for left, tree in zip(self.left, trees)]))
+
+    def sums(self, trees: list[Tree], level: int, columns: np.ndarray, turn: int) -> np.ndarray:
+        """Counts of rows, and sums of what is left, by model, node of ``level``, column and bin."""
+        first, places = (1 << level) - 1, 1 << level
+        drawn = np.unpackbits(self.drawn[turn], count=len(self.fold)).astype(bool)
+        out = np.zeros((2, len(trees), places, len(columns), BINS))
+        for m, tree in enumerate(trees):
+            at = tree.walk(self.codes)
+            some = np.flatnonzero(drawn & (self.fold != m) & (at >= first))
+            start, left = (at[some] - first) * BINS, self.left[m, some]
+            for i, c in enumerate(columns):
+                cell = start + self.codes[c, some]
+                out[0, m, :, i] = np.bincount(cell, minlength=places * BINS).reshape(places, BINS)
+                out[1, m, :, i] = np.bincount(cell, weights=left, minlength=places * BINS).reshape(places, BINS)
+        return out
+
+
+def _added(blocks: Iterable[Block], trees: list[Tree], level: int, columns: np.ndarray, turn: int) -> np.ndarray:
+    total = np.zeros((2, len(trees), 1 << level, len(columns), BINS))
+    for block in blocks:
+        total += block.sums(trees, level, columns, turn)
+    return total
+
+
+def _grown(models: int, done: int, width: int, s: Settings, add_up: Callable[[list[Tree], int, np.ndarray], np.ndarray]) -> list[Tree]:
+    """The tree of every model that follows ``done`` others; ``add_up`` gives the sums of a level over all rows."""
+    draw = np.random.default_rng([s.seed, done])
+    columns = np.sort(draw.choice(width, max(1, int(s.columns * width)), replace=False))
+    trees = [Tree(s.depth) for _ in range(models)]
+    for level in range(s.depth):
+        counts, sums = add_up(trees, level, columns)
+        first = (1 << level) - 1
+        for tree, n, r in zip(trees, counts, sums):
+            places = np.flatnonzero(n[:, 0].sum(axis=1))
+            if len(places):
+                tree.split(first + places, columns, n[places], r[places], s)
+        if all((tree.feature[first:2 * first + 1] < 0).all() for tree in trees):
+            break
+    return trees
+
+
+def _edges(values: DataFrame, width: int) -> list[np.ndarray]:
+    """For each place in ``x`` up to 255 of its values, which cut it into bins of about equal size."""
     shares = [(i + 1) / BINS for i in range(BINS - 1)]
-    row = rows.agg(*[F.percentile_approx(F.col(f).cast("double"), shares, 10_000).alias(f"e{i}") for i, f in enumerate(features)]).first()
+    row = values.agg(*[F.percentile_approx(F.col("x")[i], shares, 10_000).alias(f"e{i}") for i in range(width)]).first()
     return [np.unique(np.array(x if x else [0.0])) for x in row]
 
 
 class _Fit:
-    def __init__(self, rows: DataFrame, features: list[str], names: list[str], edges: list[np.ndarray], s: Settings):
-        self.rows, self.features, self.names, self.edges, self.s = rows, features, names, edges, s
+    def __init__(self, features: list[str], names: list[str], edges: list[np.ndarray], s: Settings):
+        self.features, self.names, self.edges, self.s = features, names, edges, s
+
+    def begin(self, rows: DataFrame, done: int, until: int) -> None:
+        """Go on from saved rows, up to the next save after ``until`` rounds."""
+        self.close()
+        self.rows, self.first, self.until = rows, done, until
         self.pending: list[list[Tree]] = []
+        self.ready: list[list[Tree]] = []
 
-    def _open_rows(self, trees: list[Tree], level: int, done: int):
-        """A function from a batch to (model, codes, residual, node at ``level``) of the rows each model is fitted on."""
-        pending, rate, first = self.pending, self.s.rate, (1 << level) - 1
+    def close(self) -> None:
+        for blocks in (getattr(self, "blocks", None), getattr(self, "before", None)):
+            if blocks is not None:
+                blocks.unpersist()
+        self.blocks: RDD | None = None
+        self.before: RDD | None = None
 
-        def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-            codes = _matrix(batch.column(0))
-            left = batch.column(2).to_numpy()[:, None] - _matrix(batch.column(1))
-            fold = batch.column(3).to_numpy()
-            for m, tree in enumerate(trees):
-                used = fold != m
-                some = codes[used]
-                rest = left[used, m] - rate * sum((p[m].value[p[m].walk(some)] for p in pending), np.zeros(len(some)))
-                at = tree.walk(some)
-                yield m, some[at >= first], rest[at >= first], at[at >= first]
+    def _blocks(self, tasks: int) -> RDD:
+        """The rows in blocks, dealt evenly to ``tasks`` tasks."""
+        drawn = [F.pmod(F.xxhash64("id", F.lit(self.s.seed), F.lit(done)), F.lit(1 << 20)) < int(self.s.rows * (1 << 20)) for done in range(self.first, self.until)]
 
-        sampled = F.pmod(F.xxhash64("id", F.lit(self.s.seed), F.lit(done)), F.lit(1 << 20)) < int(self.s.rows * (1 << 20))
-        return self.rows.where(sampled).select("codes", "fitted", "label", "fold"), rows_of
+        def block(parts: list[tuple]) -> bytes:
+            codes, left, drawn, fold = (np.concatenate(x, axis=-1) for x in zip(*parts))
+            return pickle.dumps(Block(codes, left, np.packbits(drawn, axis=1), fold), protocol=5)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts, rows = [], 0
+            for batch in batches:
+                if batch.num_rows:
+                    codes, fitted, label, fold, drawn = batch.columns
+                    parts.append((_matrix(codes).T.astype(np.uint8), label.to_numpy() - _matrix(fitted).T, _matrix(drawn).T, fold.to_numpy()))
+                    rows += batch.num_rows
+                if rows >= BLOCK_ROWS:
+                    yield pa.RecordBatch.from_arrays([pa.array([block(parts)], pa.binary())], names=["block"])
+                    parts, rows = [], 0
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array([block(parts)], pa.binary())], names=["block"])
+
+        dealt = self.rows.repartition(tasks).select("codes", "fitted", "label", "fold", F.array(*drawn).alias("drawn"))
+        return dealt.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
     def grow(self, done: int, size: float) -> list[Tree]:
-        """The next tree of every model; ``size`` is the number of rows of the largest one."""
-        s, models = self.s, len(self.names)
-        draw = np.random.default_rng([s.seed, done])
-        width = len(self.features)
-        columns = np.sort(draw.choice(width, max(1, int(s.columns * width)), replace=False))
-        trees = [Tree(s.depth) for _ in self.names]
-        for level in range(s.depth):
-            if size <= LOCAL_ROWS:
-                self._finish(trees, level, columns, done)
-                return trees
-            rows, rows_of = self._open_rows(trees, level, done)
-            first, places = (1 << level) - 1, 1 << level
-            shape = (models, places, len(columns), BINS)
-
-            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                counts, sums = np.zeros(shape), np.zeros(shape)
-                for batch in batches:
-                    for m, codes, left, at in rows_of(batch):
-                        n, r = _histogram(codes, at - first, left, columns, places)
-                        counts[m] += n
-                        sums[m] += r
-                some = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts.ravel()[some]), pa.array(sums.ravel()[some])], names=["cell", "n", "r"])
-
-            found = rows.mapInArrow(run, "cell long, n double, r double").groupBy("cell").agg(F.sum("n").alias("n"), F.sum("r").alias("r")).toArrow()
-            counts, sums = np.zeros(shape), np.zeros(shape)
-            cell = found.column("cell").to_numpy()
-            counts.ravel()[cell], sums.ravel()[cell] = found.column("n").to_numpy(), found.column("r").to_numpy()
-            size = 0.0
-            for m, tree in enumerate(trees):
-                nodes = first + np.flatnonzero(counts[m, :, 0].sum(axis=1))
-                if len(nodes):
-                    tree.split(nodes, columns, counts[m, nodes - first], sums[m, nodes - first], s)
-                size = max([size, *tree.cover[2 * first + 1: 4 * first + 3]])
+        """The next tree of every model; ``size`` is the number of rows that each is fitted on."""
+        if size * len(self.names) <= LOCAL_ROWS:
+            if not self.ready:
+                self.ready = self._grow_alone(done)
+            return self.ready.pop(0)
+        return self._grow_together(done, size)
+
+    def _grow_alone(self, done: int) -> list[list[Tree]]:
+        """All trees until the next save, grown by one task."""
+        models, width, s, first, until = len(self.names), len(self.features), self.s, self.first, self.until
+
+        def run(blocks: Iterator[Block]) -> Iterator[list[Tree]]:
+            held = list(blocks)
+            for i in range(done, until):
+                trees = _grown(models, i, width, s, lambda *level: _added(held, *level, i - first))
+                held = [b.less(trees, s.rate) for b in held]
+                yield trees
+
+        return self._blocks(1).mapPartitions(run).collect()
+
+    def _grow_together(self, done: int, size: float) -> list[Tree]:
+        """One tree, from sums that all tasks add up; each keeps its rows in memory, or on its disk."""
+        s, turn = self.s, done - self.first
+        if self.blocks is None:
+            tasks = self.rows.sparkSession.sparkContext.defaultParallelism
+            self.blocks = self._blocks(tasks * max(1, round(size / s.rows / tasks / TASK_ROWS))).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = self.blocks
+        bins = np.arange(BINS) <= np.array([len(e) for e in self.edges])[:, None]
+
+        def add_up(trees: list[Tree], level: int, columns: np.ndarray) -> np.ndarray:
+            used = bins[columns]
+            parts = blocks.mapPartitions(lambda held: [_added(held, trees, level, columns, turn)[..., used]])
+            total = np.zeros((2, len(trees), 1 << level, *used.shape))
+            total[..., used] = parts.treeReduce(np.add, depth=1 if parts.getNumPartitions() <= 64 else 2)
+            return total
+
+        trees = _grown(len(self.names), done, len(self.features), s, add_up)
+        if self.before is not None:
+            self.before.unpersist()
+        self.before, self.blocks = blocks, blocks.map(lambda b: b.less(trees, s.rate)).persist(StorageLevel.MEMORY_AND_DISK)
         return trees
 
-    def _finish(self, trees: list[Tree], level: int, columns: np.ndarray, done: int) -> None:
-        """Grow the branches below the nodes of ``level``, each in one task."""
-        rows, rows_of = self._open_rows(trees, level, done)
-        s = self.s
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for m, codes, left, at in rows_of(batch):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), m)), pa.array(at), _lists(codes.astype(np.int16)), pa.array(left)],
-                                                     names=["model", "root", "codes", "rest"])
-
-        def branch(group: pa.Table) -> pa.Table:
-            root, codes, left = group.column("root")[0].as_py(), _matrix(group.column("codes").combine_chunks()), group.column("rest").to_numpy()
-            tree, at = Tree(s.depth), np.full(len(codes), root)
-            for depth in range(level, s.depth):
-                here = np.unique(at[at >= (1 << depth) - 1])
-                if not len(here):
-                    break
-                inside = at >= (1 << depth) - 1
-                tree.split(here, columns, *_histogram(codes[inside], np.searchsorted(here, at[inside]), left[inside], columns, len(here)), s)
-                feature = tree.feature[at]
-                below = 2 * at + 2 - (codes[np.arange(len(codes)), feature] <= tree.cut[at])
-                at = np.where(inside & (feature >= 0), below, at)
-            some = np.flatnonzero(tree.cover)
-            return pa.table({"model": np.full(len(some), group.column("model")[0].as_py()), "node": some, "feature": tree.feature[some], "cut": tree.cut[some],
-                             "value": tree.value[some], "cover": tree.cover[some]})
-
-        dealt = rows.mapInArrow(deal, "model long, root long, codes array<smallint>, rest double")
-        found = dealt.groupBy("model", "root").applyInArrow(branch, "model long, node long, feature long, cut long, value double, cover double").toArrow()
-        model, node = found.column("model").to_numpy(), found.column("node").to_numpy()
-        for m, tree in enumerate(trees):
-            for name in ("feature", "cut", "value", "cover"):
-                getattr(tree, name)[node[model == m]] = found.column(name).to_numpy()[model == m]
-
     def fitted(self) -> DataFrame:
         """The rows with the trees grown since the last save added to what they are fitted by."""
         pending, rate = self.pending, self.s.rate
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                codes, so_far = _matrix(batch.column(1)), _matrix(batch.column(2)).copy()
+                codes, so_far = np.ascontiguousarray(_matrix(batch.column(1)).T), _matrix(batch.column(2)).copy()
                 for trees in pending:
                     for m, tree in enumerate(trees):
                         so_far[:, m] += rate * tree.value[tree.walk(codes)]
@@ -244,7 +285,8 @@ def fit(rows: DataFrame, features: list[str], label: str, key: str, settings: Se
     first = ledger.run(f"0 rounds of {ground}", lambda folder: _start(rows.dropna(subset=[*features, label]), features, label, key, folder, names, fold))
     folder = first if done == 0 else finished[f"{done} rounds of {ground}"]
     edges = [np.array(r.edges) for r in spark.read.json(f"{first}/bins").orderBy("at").collect()]
-    job = _Fit(spark.read.parquet(f"{folder}/rows"), features, list(names), edges, settings)
+    job = _Fit(features, list(names), edges, settings)
+    job.begin(spark.read.parquet(f"{folder}/rows"), done, min(done + save_every, settings.rounds))
     size = job.rows.count()
     if not size:
         raise ValueError("no complete rows to fit trees on")
@@ -264,23 +306,26 @@ def fit(rows: DataFrame, features: list[str], label: str, key: str, settings: Se
         table += job.table(trees, done)
         if done % save_every == 0 and done < settings.rounds:
             folder = ledger.run(f"{done} rounds of {ground}", save)
-            job.rows, job.pending, table = spark.read.parquet(f"{folder}/rows"), [], []
+            job.begin(spark.read.parquet(f"{folder}/rows"), done, min(done + save_every, settings.rounds))
+            table = []
+    job.close()
     return spark.read.schema(NODES).parquet(f"{ledger.run(last, save)}/trees")
 
 
 def _start(rows: DataFrame, features: list[str], label: str, key: str, path: str, names: list[str], fold: str | None) -> None:
     """Bins of the features, and the rows as bin numbers, fitted by the mean label of each model's rows."""
     spark = rows.sparkSession
-    edges = _edges(rows, features)
-    spark.createDataFrame([(i, e.tolist()) for i, e in enumerate(edges)], "at int, edges array<double>").write.json(f"{path}/bins")
     part = F.lit(-1) if fold is None else F.col(fold).cast("int")
-    sums = rows.groupBy(part.alias("fold")).agg(F.sum(F.col(label).cast("double")).alias("y"), F.count(F.lit(1)).alias("n")).collect()
+    # kept while they are read three times: what they come from may be long
+    values = rows.select(F.col(key).cast("string").alias("id"), F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
+                         F.col(label).cast("double").alias("label"), part.alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = _edges(values, len(features))
+    spark.createDataFrame([(i, e.tolist()) for i, e in enumerate(edges)], "at int, edges array<double>").write.json(f"{path}/bins")
+    sums = values.groupBy("fold").agg(F.sum("label").alias("y"), F.count(F.lit(1)).alias("n")).collect()
     means = []
     for m in range(len(names)):
         used = [r for r in sums if r.fold != m]
         means.append(sum(r.y for r in used) / max(sum(r.n for r in used), 1))
-    values = rows.select(F.col(key).cast("string").alias("id"), F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
-                         F.col(label).cast("double").alias("label"), part.alias("fold"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,5 +336,6 @@ def _start(rows: DataFrame, features: list[str], label: str, key: str, path: str
                                              names=["id", "codes", "fitted", "label", "fold"])
 
     values.mapInArrow(run, "id string, codes array<smallint>, fitted array<double>, label double, fold int").write.parquet(f"{path}/rows")
+    values.unpersist()
     first = [(name, 0, 0, None, None, None, None, float(mean), float(sum(r.n for r in sums if r.fold != m)), 1.0) for m, (name, mean) in enumerate(zip(names, means))]
     spark.createDataFrame(first, NODES).coalesce(1).write.parquet(f"{path}/trees")

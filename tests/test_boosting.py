@@ -47,6 +47,16 @@ def test_many_rows_give_the_same_trees(rows, tmp_path, monkeypatch):
     assert fit(rows, tmp_path / "c") == few
 
 
+def test_jobs_do_not_grow_with_the_rounds_of_a_small_table(spark, rows, tmp_path):
+    jobs = []
+    for n in (4, 12):
+        spark.sparkContext.setJobGroup(f"{n} rounds", "")
+        boosting.fit(rows, ["a", "b"], "y", "id", dataclasses.replace(SETTINGS, rounds=n), str(tmp_path / str(n)))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n} rounds")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_a_stopped_fit_goes_on(rows, tmp_path, monkeypatch):
     whole, grow, calls = fit(rows, tmp_path / "a", save_every=5), boosting._Fit.grow, []
 
