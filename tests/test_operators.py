@@ -333,6 +333,13 @@ def test_request_bodies_are_parsed_once(spark, capsys):
     assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1
 
 
+def test_each_number_of_a_request_is_read_once(spark, capsys):
+    from premia.operators import encoding, validation
+    requests = spark.createDataFrame([("a", "{}")], "request_id string, body string")
+    encoding.featurize(validation.validate_requests(requests)).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 3  # age, bmi and children
+
+
 def test_background_shap_of_a_path_with_thirty_features(spark):
     """A leaf that thirty features must let through has too many coalitions to try; each feature gets an equal share."""
     m = 30
