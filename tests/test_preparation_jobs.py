@@ -108,3 +108,15 @@ def test_holdout_job_splits_raw_records_once(spark, odd_dir, tmp_path):
     assert set(got.record_id[got.side == "holdout"]) == set(order[: -(-len(order) // 5)])
     with pytest.raises(FileExistsError):
         preparation.raw_holdout_split_job(spark, odd_dir, str(tmp_path / "run"))
+
+
+def test_copies_are_removed_once_for_all_passes_over_the_training_batch(spark, tmp_path, capsys):
+    from premia.plans.common import training_batch
+    rows = [(i, "initial", 20 + i, "male", 25.0 + i, 1, "no", "northwest", 1000.0 * i) for i in (1, 2, 3, 3)]
+    made = spark.createDataFrame(rows, "record_id long, batch string, age int, sex string, bmi double, children int, smoker string, region string, charges double")
+    made.write.parquet(str(tmp_path / "applicant_records.parquet"))
+    encoded = training_batch(spark, str(tmp_path)).encoded
+    capsys.readouterr()
+    encoded.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(r.record_id for r in encoded.collect()) == [1, 2, 3]
